@@ -391,3 +391,89 @@ def refresh_after_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
         new_scratch_path(spark, "merged"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Analyses.
+
+
+def promo_season_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.promo_season_margin(s.fact_sales, s.dim_date)
+
+
+def channel_region_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.channel_region_profit(s.fact_sales, s.dim_store)
+
+
+def repeat_buyer_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    rfm = reports.customer_rfm(s.fact_sales, s.dim_date, s.dim_customer)
+    return insights.repeat_buyer_mix(rfm, s.fact_sales)
+
+
+def delivery_rating_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.delivery_rating_correlation(_star(spark, data_dir).fact_sales)
+
+
+def leakage_by_cause_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.leakage_by_cause(warehouse(spark, data_dir).run.stages.financial)
+
+
+def inventory_vs_discount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.inventory_vs_discount(_star(spark, data_dir).fact_sales)
+
+
+def margin_guardrail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.margin_guardrail(_star(spark, data_dir).fact_sales)
+
+
+def order_id_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.order_id_audit(_star(spark, data_dir).fact_sales)
+
+
+def customer_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_lifecycle(_star(spark, data_dir).fact_sales)
+
+
+def hourly_sales_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.hourly_sales_profile(s.fact_sales, s.dim_date)
+
+
+def sales_rep_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.sales_rep_performance(_star(spark, data_dir).fact_sales)
+
+
+def promotion_code_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.promotion_code_performance(s.fact_sales, s.dim_date)
+
+
+def return_reason_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.return_reason_breakdown(s.fact_sales, s.dim_product)
+
+
+def basket_size_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.basket_size_profile(_star(spark, data_dir).fact_sales)
+
+
+def segment_demographics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.segment_demographics(s.dim_customer, s.fact_sales)
+
+
+def payment_revenue_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.payment_revenue_share(_star(spark, data_dir).fact_sales)
+
+
+def product_margin_volume_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.product_margin_volume_rank(s.fact_sales, s.dim_product)
+
+
+def discount_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return insights.discount_elasticity(s.fact_sales, s.dim_product)
