@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators import cleaning, financial, insights, quality, reports
+from tillwright.operators import approx, cleaning, financial, graph, insights, quality, reports
 from tillwright.plans.clean import CleanRun, clean_stages, run_clean_job
 from tillwright.plans.refresh import (
     publish_report_views,
@@ -477,3 +477,24 @@ def product_margin_volume_rank_job(spark: SparkSession, data_dir: str) -> DataFr
 def discount_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     return insights.discount_elasticity(s.fact_sales, s.dim_product)
+
+
+# ---------------------------------------------------------------------------
+# Sketches and graph analyses.
+
+
+def approx_monthly_active_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return approx.approx_monthly_active_customers(s.fact_sales, s.dim_date)
+
+
+def approx_delivery_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(_star(spark, data_dir).fact_sales)
+
+
+def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(_star(spark, data_dir).fact_sales)
+
+
+def order_customer_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.order_customer_components(_star(spark, data_dir).fact_sales)
