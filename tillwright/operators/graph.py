@@ -4,7 +4,7 @@ Customers are linked when some order id occurs on rows of both.  Components
 are found by iterative minimum-label propagation over the customer-order
 pairs: every order takes the smallest label among its customers, every
 customer the smallest label among its orders, until nothing changes.  Each
-round is two partial aggregates and a join; the labels are checkpointed
+round is two partial aggregates and a join; the labels are materialized
 every round so the lineage stays short and a lost executor costs one round.
 The number of rounds grows with the diameter of the largest component, not
 with the data.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.sources.warehouse import checkpointed
+from tillwright.sources.warehouse import materialized
 
 c = F.col
 
@@ -29,7 +29,7 @@ def shared_order_pairs(fact: DataFrame) -> DataFrame:
 
 def customer_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest customer id) per customer appearing in ``pairs``."""
-    labels = checkpointed(pairs.select("customer_id").distinct().withColumn("label", c("customer_id")))
+    labels = materialized(pairs.select("customer_id").distinct().withColumn("label", c("customer_id")))
     for _ in range(max_rounds):
         order_label = (
             pairs.join(labels, "customer_id").groupBy("order_id").agg(F.min("label").alias("order_label"))
@@ -37,7 +37,7 @@ def customer_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
         proposed = (
             pairs.join(order_label, "order_id").groupBy("customer_id").agg(F.min("order_label").alias("proposed"))
         )
-        updated = checkpointed(
+        updated = materialized(
             labels.join(proposed, "customer_id", "left").select(
                 "customer_id",
                 F.least(c("label"), F.coalesce(c("proposed"), c("label"))).alias("label"),
@@ -53,7 +53,7 @@ def customer_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def order_customer_components(fact: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Customers in components of two or more, with component id, size and shared order ids."""
-    pairs = checkpointed(shared_order_pairs(fact))
+    pairs = materialized(shared_order_pairs(fact))
     labels = customer_components(pairs, max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     shared = (

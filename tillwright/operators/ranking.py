@@ -5,7 +5,7 @@ tables that grow with the data (one row per customer) the rows are instead
 range-partitioned and sorted across the cluster, each row gets its position
 inside its partition, and a tiny table of per-partition counts (one row per
 partition, a bound set by the partition count, not the data) supplies the
-offset of every partition.  The numbered rows are checkpointed first, so every
+offset of every partition.  The numbered rows are materialized first, so every
 reader sees one fixed numbering even if a stage is recomputed.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.sources.warehouse import checkpointed
+from tillwright.sources.warehouse import materialized
 
 c = F.col
 
@@ -39,7 +39,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    tagged = checkpointed(tagged)
+    tagged = materialized(tagged)
     offsets = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = offsets.select(

@@ -32,7 +32,7 @@ from tillwright.operators.financial import (
     repair_financials,
 )
 from tillwright.operators.quality import quality_counts, quality_log_rows
-from tillwright.sources.warehouse import checkpointed, read_table, write_table
+from tillwright.sources.warehouse import materialized, read_table, write_table
 
 c = F.col
 
@@ -111,10 +111,10 @@ def clean_stages(
     latest_first: Sequence[Column] | None = None,
     materialize: bool = False,
 ) -> CleanStages:
-    """Build the cleaning plan; with ``materialize`` the two shared stages are checkpointed."""
+    """Build the cleaning plan; with ``materialize`` the two shared stages are materialized."""
     dedup = dedup_feed(feed, latest_first)
     if materialize:
-        dedup = checkpointed(dedup)
+        dedup = materialized(dedup)
     products = product_lookup(dedup)
     name_gender = resolve_name_gender(dedup, rules)
     age_summary = age_text_summary(dedup, rules)
@@ -122,7 +122,7 @@ def clean_stages(
     staged = stage_typed_sales(dedup, regions, products, customers, rules)
     financial = repair_financials(staged, rules)
     if materialize:
-        financial = checkpointed(financial)
+        financial = materialized(financial)
     medians = delivery_medians(financial)
     clean = finish_clean(financial, medians, rules)
     return CleanStages(feed, dedup, products, name_gender, age_summary, customers, staged, financial, medians, clean)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import approx, cleaning, financial, graph, insights, quality, reports
-from tillwright.plans.clean import CleanRun, clean_stages, run_clean_job
+from tillwright.plans.clean import CleanRun, run_clean_job
 from tillwright.plans.refresh import (
     publish_report_views,
     reconcile_with_log,
@@ -50,7 +50,8 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stages(spark: SparkSession, data_dir: str):
-    return clean_stages(feed(spark, data_dir), regions(spark, data_dir))
+    """The cleaning job's stages; dedup and financial are the job's stored intermediates."""
+    return warehouse(spark, data_dir).run.stages
 
 
 # ---------------------------------------------------------------------------
@@ -105,7 +106,7 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
 
 def dedup_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction id of the raw feed, the latest copy winning."""
-    return cleaning.dedup_feed(feed(spark, data_dir))
+    return _stages(spark, data_dir).dedup
 
 
 def canonical_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +220,7 @@ def business_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys carrying more than one raw value of a one-to-one attribute."""
-    return insights.attribute_variants(cleaning.dedup_feed(feed(spark, data_dir)))
+    return insights.attribute_variants(_stages(spark, data_dir).dedup)
 
 
 def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

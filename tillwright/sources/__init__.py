@@ -10,7 +10,7 @@ from tillwright.sources.feed import (
     store_region_lookup,
 )
 from tillwright.sources.warehouse import (
-    checkpointed,
+    materialized,
     new_scratch_path,
     read_table,
     scratch_dir,
@@ -21,7 +21,7 @@ from tillwright.sources.warehouse import (
 __all__ = [
     "FEED_COLUMNS",
     "FEED_SCHEMA",
-    "checkpointed",
+    "materialized",
     "load_feed_csv",
     "new_scratch_path",
     "parse_feed_lines",

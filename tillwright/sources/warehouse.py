@@ -43,14 +43,18 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+def materialized(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared scratch folder and read it back.
 
-    Used where one result is read several times and must be identical each
-    time, and so that a lost executor does not force a long recomputation.
+    This cuts the lineage: later readers scan the written files (with column
+    pruning and filter pushdown) instead of recomputing the plan, every
+    reader sees the same rows even if a stage is recomputed, and a lost
+    executor does not send the job back to the raw input.
     """
-    scratch_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _is_local_path(path: str) -> bool:
