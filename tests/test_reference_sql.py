@@ -8,6 +8,7 @@ import pytest
 
 from tests.reference import assert_same
 from tillwright.operators import cleaning_sql as ref
+from tillwright.operators import insights_sql as ins
 from tillwright.operators import reports_sql as rep
 from tillwright.plans import clean_sql
 from tillwright.plans import jobs
@@ -42,6 +43,26 @@ PAIRS = {
     "return_cancel_rates": (jobs.return_cancel_rates_job, rep.RETURN_CANCEL_RATES_SQL),
     "payment_mix": (jobs.payment_mix_job, rep.PAYMENT_MIX_SQL),
     "delivery_performance": (jobs.delivery_performance_job, rep.DELIVERY_PERFORMANCE_SQL),
+    "promo_season_margin": (jobs.promo_season_margin_job, ins.PROMO_SEASON_MARGIN_SQL),
+    "channel_region_profit": (jobs.channel_region_profit_job, ins.CHANNEL_REGION_PROFIT_SQL),
+    "inventory_vs_discount": (jobs.inventory_vs_discount_job, ins.INVENTORY_VS_DISCOUNT_SQL),
+    "margin_guardrail": (jobs.margin_guardrail_job, ins.MARGIN_GUARDRAIL_SQL),
+    "order_id_audit": (jobs.order_id_audit_job, ins.ORDER_ID_AUDIT_SQL),
+    "customer_lifecycle": (jobs.customer_lifecycle_job, ins.CUSTOMER_LIFECYCLE_SQL),
+    "hourly_sales_profile": (jobs.hourly_sales_profile_job, ins.HOURLY_SALES_PROFILE_SQL),
+    "sales_rep_performance": (jobs.sales_rep_performance_job, ins.SALES_REP_PERFORMANCE_SQL),
+    "promotion_code_performance": (jobs.promotion_code_performance_job, ins.PROMOTION_CODE_PERFORMANCE_SQL),
+    "return_reason_breakdown": (jobs.return_reason_breakdown_job, ins.RETURN_REASON_BREAKDOWN_SQL),
+    "basket_size_profile": (jobs.basket_size_profile_job, ins.BASKET_SIZE_PROFILE_SQL),
+    "segment_demographics": (jobs.segment_demographics_job, ins.SEGMENT_DEMOGRAPHICS_SQL),
+    "payment_revenue_share": (jobs.payment_revenue_share_job, ins.PAYMENT_REVENUE_SHARE_SQL),
+    "product_margin_volume_rank": (jobs.product_margin_volume_rank_job, ins.PRODUCT_MARGIN_VOLUME_RANK_SQL),
+    "leakage_by_cause": (jobs.leakage_by_cause_job, ins.LEAKAGE_BY_CAUSE_SQL),
+    "missing_core_fields": (jobs.missing_core_fields_job, ins.MISSING_CORE_FIELDS_SQL),
+    "revenue_impact": (jobs.revenue_impact_job, ins.REVENUE_IMPACT_SQL),
+    "validate_clean_sales": (jobs.validate_clean_sales_job, ins.VALIDATE_CLEAN_SALES_SQL),
+    "orphan_foreign_keys": (jobs.orphan_foreign_keys_job, ins.ORPHAN_FOREIGN_KEYS_SQL),
+    "duplicate_key_report": (jobs.duplicate_key_report_job, ins.DUPLICATE_KEY_REPORT_SQL),
 }
 
 
