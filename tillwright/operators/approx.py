@@ -26,17 +26,30 @@ c = F.col
 def approx_monthly_active_customers(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact net revenue and estimated distinct customers and customer-day orders per month.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch; at
-    the default of 1% an error above 5% is a five-sigma event.
+    ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch;
+    at the default of 1% (2^14 registers, a fixed 13 KB per month) an error
+    above 5% is a five-sigma event once a month has more than a few dozen
+    customers.  On months with only a handful, one register collision can
+    already exceed 5%.
     """
     net = fact.where(c("is_net_revenue")).join(dim_date.select("date_key", "month_start"), "date_key", "inner")
     return net.groupBy("month_start").agg(
         money(F.sum("sales_amount")).alias("net_revenue"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_active_customers"),
-        F.approx_count_distinct(F.struct("customer_id", "date_key"), rsd).cast("double").alias("approx_orders"),
+        F.approx_count_distinct(_order_key(), rsd).cast("double").alias("approx_orders"),
     )
 
 
+def _order_key() -> F.Column:
+    """A text key per (customer_id, date_key) pair in which NULL and the empty string stay distinct.
+
+    The sketch hashes one value per row; hashing this flat text spreads pairs
+    better than hashing the struct.
+    """
+    customer = F.coalesce(F.concat(F.lit("v"), c("customer_id")), F.lit("n"))
+    return F.concat_ws("|", customer, F.coalesce(c("date_key").cast("string"), F.lit("n")))
+
+
 def approx_delivery_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimated delivery-day percentiles per shipping method with exact counts.
 
