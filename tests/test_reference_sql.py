@@ -63,6 +63,8 @@ PAIRS = {
     "validate_clean_sales": (jobs.validate_clean_sales_job, ins.VALIDATE_CLEAN_SALES_SQL),
     "orphan_foreign_keys": (jobs.orphan_foreign_keys_job, ins.ORPHAN_FOREIGN_KEYS_SQL),
     "duplicate_key_report": (jobs.duplicate_key_report_job, ins.DUPLICATE_KEY_REPORT_SQL),
+    "store_daily_revenue": (jobs.store_daily_revenue_job, ins.STORE_DAILY_REVENUE_SQL),
+    "order_value_bands": (jobs.order_value_bands_job, ins.ORDER_VALUE_BANDS_SQL),
 }
 
 

@@ -705,3 +705,121 @@ def delivery_rating_correlation(fact: DataFrame) -> DataFrame:
         c("rows_returned").cast("bigint").alias("rows_returned"),
         guarded("returned").alias("corr_days_returned"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Stores by day.
+
+
+def store_daily_revenue(clean: DataFrame) -> DataFrame:
+    """Net transactions, revenue and profit per order day and store."""
+    return (
+        clean.where(_net())
+        .groupBy("order_date", "store_id")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            money(F.sum("sales_amount")).alias("net_revenue"),
+            money(F.sum("profit")).alias("net_profit"),
+        )
+    )
+
+
+# ---------------------------------------------------------------------------
+# Promotion targeting.
+
+
+def rfm_discount_targeting(rfm: DataFrame, fact: DataFrame, deep_pct: int = 20) -> DataFrame:
+    """Per RFM segment, how deep the discounts its customers received were and what they cost in margin.
+
+    Shows whether deep markdowns reach the segments meant to be reactivated
+    (At Risk, Lost) or leak to Champions and Loyal customers who would buy
+    anyway.  Net rows are reduced per customer first, then joined to the
+    segment of each customer.
+    """
+    per_customer = (
+        fact.where(_net())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(c("discount_percentage") >= deep_pct).alias("deep"),
+            F.sum("discount_percentage").alias("disc_sum"),
+            F.count("discount_percentage").alias("disc_n"),
+            F.sum("sales_amount").alias("rev"),
+            F.sum("profit").alias("prof"),
+            F.sum(F.when(c("discount_percentage") >= deep_pct, c("profit"))).alias("deep_prof"),
+            F.sum(F.when(c("discount_percentage") >= deep_pct, c("sales_amount"))).alias("deep_rev"),
+        )
+    )
+    grouped = (
+        rfm.select("customer_id", "rfm_segment")
+        .join(per_customer, "customer_id", "inner")
+        .groupBy("rfm_segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("n").cast("bigint").alias("transactions"),
+            F.sum("deep").cast("bigint").alias("deep_discount_txns"),
+            F.sum("disc_sum").alias("_disc_sum"),
+            F.sum("disc_n").alias("_disc_n"),
+            F.sum("rev").alias("_revenue"),
+            F.sum("prof").alias("_profit"),
+            F.sum("deep_rev").alias("_deep_rev"),
+            F.sum("deep_prof").alias("_deep_prof"),
+        )
+    )
+    return grouped.select(
+        "rfm_segment",
+        "customers",
+        "transactions",
+        "deep_discount_txns",
+        pct("deep_discount_txns", "transactions").alias("deep_discount_pct"),
+        div_round("_disc_sum", "_disc_n").alias("avg_discount_pct"),
+        money("_revenue").alias("net_revenue"),
+        pct("_profit", "_revenue").alias("profit_margin_pct"),
+        pct("_deep_prof", "_deep_rev").alias("deep_discount_margin_pct"),
+    )
+
+
+ORDER_VALUE_EDGES: tuple[int, ...] = (50, 100, 200, 500)
+
+
+def order_value_bands(fact: DataFrame, edges: tuple[int, ...] = ORDER_VALUE_EDGES) -> DataFrame:
+    """Orders (customer-days) by value band, with their lines, margin and discount depth.
+
+    Sizes the effect of a basket threshold ("spend over X"): how many orders
+    sit just below each edge and what margin and discount they carry.
+    """
+    orders = (
+        fact.where(_net())
+        .groupBy("customer_id", "date_key")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sales_amount").alias("value"),
+            F.sum("profit").alias("prof"),
+            F.sum("discount_percentage").alias("disc_sum"),
+            F.count("discount_percentage").alias("disc_n"),
+        )
+    )
+    band = F.when(c("value").isNull(), F.lit("Unknown"))
+    lower = 0
+    for edge in edges:
+        band = band.when(c("value") < edge, F.lit(f"{lower}-{edge}"))
+        lower = edge
+    band = band.otherwise(F.lit(f"{lower}+"))
+    grouped = orders.withColumn("value_band", band).groupBy("value_band").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("value").alias("_revenue"),
+        F.sum("prof").alias("_profit"),
+        F.sum("disc_sum").alias("_disc_sum"),
+        F.sum("disc_n").alias("_disc_n"),
+    )
+    return grouped.select(
+        "value_band",
+        "orders",
+        "lines",
+        money("_revenue").alias("net_revenue"),
+        div_round("_revenue", "orders").alias("avg_order_value"),
+        pct("_profit", "_revenue").alias("profit_margin_pct"),
+        div_round("_disc_sum", "_disc_n").alias("avg_discount_pct"),
+        pct("orders", F.sum("orders").over(Window.partitionBy())).alias("share_of_orders_pct"),
+    )

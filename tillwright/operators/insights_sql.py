@@ -264,3 +264,25 @@ keys AS (
 )
 SELECT table_name, key_column, key_value, count(*) AS occurrences
 FROM keys GROUP BY 1, 2, 3 HAVING key_value IS NULL OR count(*) > 1"""
+
+STORE_DAILY_REVENUE_SQL = f"""WITH {STAR_CTES}
+SELECT order_date, store_id, count(*) AS transactions, {sql_money('sum(sales_amount)')} AS net_revenue,
+       {sql_money('sum(profit)')} AS net_profit
+FROM sales_clean WHERE is_net_revenue GROUP BY order_date, store_id"""
+
+ORDER_VALUE_BANDS_SQL = f"""WITH {STAR_CTES},
+orders AS (
+    SELECT customer_id, date_key, count(*) AS lines, sum(sales_amount) AS v, sum(profit) AS p,
+           sum(discount_percentage) AS ds, count(discount_percentage) AS dn
+    FROM fact_sales WHERE is_net_revenue GROUP BY 1, 2
+), grouped AS (
+    SELECT CASE WHEN v IS NULL THEN 'Unknown' WHEN v < 50 THEN '0-50' WHEN v < 100 THEN '50-100'
+                WHEN v < 200 THEN '100-200' WHEN v < 500 THEN '200-500' ELSE '500+' END AS value_band,
+           count(*) AS orders, CAST(sum(lines) AS BIGINT) AS lines, sum(v) AS r, sum(p) AS p,
+           sum(ds) AS ds, sum(dn) AS dn
+    FROM orders GROUP BY 1
+)
+SELECT value_band, orders, lines, {sql_money('r')} AS net_revenue, {sql_div('r', 'orders')} AS avg_order_value,
+       {sql_pct('p', 'r')} AS profit_margin_pct, {sql_div('ds', 'dn')} AS avg_discount_pct,
+       {sql_pct('orders', 'sum(orders) OVER ()')} AS share_of_orders_pct
+FROM grouped"""

@@ -142,46 +142,59 @@ def revenue_impact(financial: DataFrame) -> DataFrame:
     )
 
 
-def validate_clean_sales(dedup: DataFrame, clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Row preservation, NULL keys and remaining financial violations, as one row."""
-    tiers = [F.lit(t).cast("decimal(6,2)") for t in rules.discount_tiers]
-    tol = F.lit(rules.pnl_tolerance).cast("decimal(10,4)")
+def row_preservation(dedup: DataFrame, clean: DataFrame) -> DataFrame:
+    """Deduplicated and clean row counts and their difference; cleaning must drop nothing."""
     deduped = dedup.agg(F.count(F.lit(1)).alias("deduped_count"))
-    checks = clean.agg(
-        F.count(F.lit(1)).alias("clean_count"),
-        F.count_if(c("transaction_id").isNull()).alias("null_tx_id"),
-        F.count_if(c("customer_id").isNull()).alias("null_cust_id"),
-        F.count_if(c("product_id").isNull()).alias("null_prod_id"),
-        F.count_if(c("store_id").isNull()).alias("null_store_id"),
-        F.count_if(c("order_date").isNull()).alias("null_dates"),
-        F.count_if(c("delivery_days").isNull()).alias("null_delivery_days"),
-        F.count_if(c("sales_amount").isNull() | c("profit").isNull()).alias("null_financials"),
-        F.count_if(c("quantity") <= 0).alias("invalid_quantity_remaining"),
-        F.count_if(~c("discount_percentage").isin(*tiers)).alias("invalid_discounts_remaining"),
-        F.count_if(
-            (F.abs(c("sales_amount") - c("cost_amount") - c("profit")) > tol) & ~c("is_unresolved_amount")
-        ).alias("broken_pnl_reconciliations"),
-    )
-    names = [
-        "null_tx_id",
-        "null_cust_id",
-        "null_prod_id",
-        "null_store_id",
-        "null_dates",
-        "null_delivery_days",
-        "null_financials",
-        "invalid_quantity_remaining",
-        "invalid_discounts_remaining",
-        "broken_pnl_reconciliations",
-    ]
-    return deduped.crossJoin(checks).select(
+    cleaned = clean.agg(F.count(F.lit(1)).alias("clean_count"))
+    return deduped.crossJoin(cleaned).select(
         c("deduped_count").cast("bigint").alias("deduped_count"),
         c("clean_count").cast("bigint").alias("clean_count"),
         (c("deduped_count") - c("clean_count")).cast("bigint").alias("dropped_rows"),
-        *[c(n).cast("bigint").alias(n) for n in names],
     )
 
 
+NULL_PROFILE: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("null_tx_id", ("transaction_id",)),
+    ("null_cust_id", ("customer_id",)),
+    ("null_prod_id", ("product_id",)),
+    ("null_store_id", ("store_id",)),
+    ("null_dates", ("order_date",)),
+    ("null_delivery_days", ("delivery_days",)),
+    ("null_financials", ("sales_amount", "profit")),
+)
+
+
+def null_profile(clean: DataFrame) -> DataFrame:
+    """Rows of sales_clean missing each key field (financials: sales or profit)."""
+    counts = []
+    for name, cols in NULL_PROFILE:
+        missing = F.lit(False)
+        for col in cols:
+            missing = missing | c(col).isNull()
+        counts.append(F.count_if(missing).cast("bigint").alias(name))
+    return clean.agg(*counts)
+
+
+def financial_bounds(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Financial violations left after repair: bad quantities, off-tier discounts, broken P&L."""
+    tiers = [F.lit(t).cast("decimal(6,2)") for t in rules.discount_tiers]
+    tol = F.lit(rules.pnl_tolerance).cast("decimal(10,4)")
+    return clean.agg(
+        F.count_if(c("quantity") <= 0).cast("bigint").alias("invalid_quantity_remaining"),
+        F.count_if(~c("discount_percentage").isin(*tiers)).cast("bigint").alias("invalid_discounts_remaining"),
+        F.count_if(
+            (F.abs(c("sales_amount") - c("cost_amount") - c("profit")) > tol) & ~c("is_unresolved_amount")
+        )
+        .cast("bigint")
+        .alias("broken_pnl_reconciliations"),
+    )
+
+
+def validate_clean_sales(dedup: DataFrame, clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Row preservation, NULL keys and remaining financial violations, as one row."""
+    return _one_row(row_preservation(dedup, clean), null_profile(clean), financial_bounds(clean, rules))
+
+
 def reconcile_warehouse(
     clean: DataFrame,
     fact: DataFrame,
@@ -301,60 +314,60 @@ FOREIGN_KEYS: tuple[tuple[str, str], ...] = (
 )
 
 
-def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key values that are NULL or repeated, with their row counts.
-
-    Each key is counted with a partial aggregate; only offending values are
-    kept, so the report is empty when every key is present and unique.
-    """
-    parts = []
-    for table, key in PRIMARY_KEYS:
-        counted = (
-            tables[table]
-            .groupBy(c(key).alias("_k"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(c("_k").isNull() | (c("occurrences") > 1))
-        )
-        parts.append(
-            counted.select(
-                F.lit(table).alias("table_name"),
-                F.lit(key).alias("key_column"),
-                c("_k").cast("string").alias("key_value"),
-                c("occurrences").cast("bigint").alias("occurrences"),
-            )
-        )
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def check_unique(df: DataFrame, key: str, table_name: str) -> DataFrame:
+    """Values of ``key`` that are NULL or occur more than once, with their row counts.
+
+    A partial aggregate per key value; only offending values survive.
+    """
+    counted = (
+        df.groupBy(c(key).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(c("_k").isNull() | (c("occurrences") > 1))
+    )
+    return counted.select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(key).alias("key_column"),
+        c("_k").cast("string").alias("key_value"),
+        c("occurrences").cast("bigint").alias("occurrences"),
+    )
+
+
+def check_not_null(df: DataFrame, cols: tuple[str, ...], table_name: str) -> DataFrame:
+    """NULL count of each column in ``cols``, zero counts included, in one scan."""
+    counts = df.agg(*[F.count_if(c(col).isNull()).alias(col) for col in cols])
+    rows = [(F.lit(table_name), F.lit(col), c(col).cast("bigint")) for col in cols]
+    return counts.select(_long(rows, ["table_name", "column_name", "violations"]))
+
+
+def check_foreign_key(fact: DataFrame, key: str, dim: DataFrame, dim_name: str) -> DataFrame:
+    """Fact rows whose non-NULL ``key`` matches no row of ``dim`` (an anti join), as one count."""
+    orphans = (
+        fact.select(key)
+        .where(c(key).isNotNull())
+        .join(dim.select(key), key, "left_anti")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
+    )
+    return orphans.select(F.lit(key).alias("fk_column"), F.lit(dim_name).alias("dimension"), "orphan_rows")
+
+
+def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Primary-key values of the star tables that are NULL or repeated."""
+    return _union([check_unique(tables[table], key, table) for table, key in PRIMARY_KEYS])
+
+
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """NULL count of every declared NOT NULL column, zero counts included."""
-    parts = []
-    for table, cols in NOT_NULL_COLUMNS:
-        counts = tables[table].agg(*[F.count_if(c(col).isNull()).alias(col) for col in cols])
-        rows = [(F.lit(table), F.lit(col), c(col).cast("bigint")) for col in cols]
-        parts.append(counts.select(_long(rows, ["table_name", "column_name", "violations"])))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """NULL count of every declared NOT NULL column of the star tables."""
+    return _union([check_not_null(tables[table], cols, table) for table, cols in NOT_NULL_COLUMNS])
 
 
 def orphan_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-NULL foreign key matches no dimension row, per key."""
     fact = tables["fact_sales"]
-    parts = []
-    for key, dim in FOREIGN_KEYS:
-        orphans = (
-            fact.select(key)
-            .where(c(key).isNotNull())
-            .join(tables[dim].select(key), key, "left_anti")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
-        )
-        parts.append(orphans.select(F.lit(key).alias("fk_column"), F.lit(dim).alias("dimension"), "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union([check_foreign_key(fact, key, tables[dim], dim) for key, dim in FOREIGN_KEYS])

@@ -499,3 +499,18 @@ def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_customer_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.order_customer_components(_star(spark, data_dir).fact_sales)
+
+
+def store_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net transactions, revenue and profit per order day and store (the batch form of the streamed table)."""
+    return insights.store_daily_revenue(warehouse(spark, data_dir).run.sales_clean)
+
+
+def rfm_discount_targeting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    rfm = reports.customer_rfm(s.fact_sales, s.dim_date, s.dim_customer)
+    return insights.rfm_discount_targeting(rfm, s.fact_sales)
+
+
+def order_value_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.order_value_bands(_star(spark, data_dir).fact_sales)
