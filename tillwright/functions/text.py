@@ -7,26 +7,29 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.rules import DEFAULT_RULES, Rules
 
-# A word is a maximal run of letters (any script) and digits; everything else
-# separates words.  The pattern splits a string into alternating word and
-# separator runs so that each run can be cased on its own.
-_RUNS = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
+# A word is a maximal run of letters (any script) and digits; every other
+# character separates words.
+_SEPARATOR = r"([^\p{L}\p{N}])"
+# Marks a word start for initcap: a private-use character (never in real
+# text) followed by a space, removed again afterwards.
+_MARK = "\ue000 "
 
 
 def word_case(col: Column | str) -> Column:
     """Upper-case the first character of every word and lower-case the rest.
 
-    Unlike ``initcap``, which only starts a word after a space, a word here
-    starts after any character that is not a letter or digit, so ``in-store``
-    becomes ``In-Store``; ``B2B`` is a single word and becomes ``B2b``.
-    NULL stays NULL and the empty string stays empty.
+    Unlike plain ``initcap``, which only starts a word after a space, a word
+    here starts after any character that is not a letter or digit, so
+    ``in-store`` becomes ``In-Store``; ``B2B`` is a single word and becomes
+    ``B2b``.  NULL stays NULL and the empty string stays empty.
+
+    Built from code-generated string functions: after every separator a
+    marker and a space are inserted so that ``initcap`` starts a word there,
+    and the markers are removed afterwards.
     """
     c = F.col(col) if isinstance(col, str) else col
-    runs = F.regexp_extract_all(c, F.lit(_RUNS), 1)
-    cased = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
-    )
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    marked = F.regexp_replace(F.lower(c), F.lit(_SEPARATOR), F.lit("$1" + _MARK))
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
 
 
 def clean_label(col: Column | str) -> Column:

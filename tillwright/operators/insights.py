@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.numeric import div_round, exact_mean, money, pct
-from tillwright.functions.rules import DEFAULT_RULES, Rules
 
 c = F.col
 
@@ -27,16 +26,6 @@ def _rank_desc(col: str, *partition: str, nulls_first: bool = True) -> Column:
     return F.rank().over(Window.partitionBy(*partition).orderBy(order)).cast("bigint")
 
 
-def _safe_corr(x: Column, y: Column) -> Column:
-    """Pearson correlation; NULL with fewer than 2 pairs or a constant side."""
-    return F.when(
-        (F.count(F.when(x.isNotNull() & y.isNotNull(), 1)) >= 2)
-        & (F.var_pop(F.when(y.isNotNull(), x)) > 0)
-        & (F.var_pop(F.when(x.isNotNull(), y)) > 0),
-        F.corr(x, y),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Feed health.
 
@@ -167,8 +156,8 @@ def promo_season_margin(
         pct("promo_prof", "promo_rev").alias("promo_margin_pct"),
         div_round("base_disc_sum", "base_disc_n").alias("base_avg_discount_pct"),
         div_round("promo_disc_sum", "promo_disc_n").alias("promo_avg_discount_pct"),
-        pct(F.when(c("base_orders") > 0, c("base_deep")), "base_orders").alias("base_deep_order_pct"),
-        pct(F.when(c("promo_orders") > 0, c("promo_deep")), "promo_orders").alias("promo_deep_order_pct"),
+        pct("base_deep", "base_orders").alias("base_deep_order_pct"),
+        pct("promo_deep", "promo_orders").alias("promo_deep_order_pct"),
         div_round("base_prof", F.lit(len(base_months))).alias("base_monthly_profit"),
         div_round("promo_prof", F.lit(len(promo_months))).alias("promo_monthly_profit"),
         pct(promo_monthly - base_monthly, base_monthly).alias("profit_change_pct"),
