@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwright.functions.numeric import money
+from tillwright.workers import run_in_workers
 
 c = F.col
 
+# The winner-tracking and summary functions run in Python workers.
+run_in_workers(__name__)
+
 
 def approx_monthly_active_customers(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact net revenue and estimated distinct customers and customer-day orders per month.

@@ -72,6 +72,17 @@ def monthly_kpis(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
             F.count_distinct("customer_id").alias("active_customers"),
         )
     )
+    return kpis_from_monthly(monthly)
+
+
+def kpis_from_monthly(monthly: DataFrame) -> DataFrame:
+    """The monthly KPI columns from per-month sums and counts.
+
+    ``monthly`` has month_start, year, month, year_month, _revenue, _profit,
+    orders, units_sold and active_customers.  Growth looks 1 or 12 rows back
+    in month order and YTD is a running sum per year; these windows run over
+    one row per month.
+    """
     order = Window.orderBy("month_start")
     ytd = Window.partitionBy("year").orderBy("month_start").rangeBetween(Window.unboundedPreceding, 0)
     prev1 = F.lag("_revenue", 1).over(order)

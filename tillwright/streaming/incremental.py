@@ -1,0 +1,333 @@
+"""Incremental store-day revenue and monthly KPIs from the raw feed stream.
+
+Both reports depend only on the winning copy of each transaction (status,
+customer, store, order date and the row-local financial repair), not on the
+customer, product or delivery lookups.  They are maintained exactly without
+rereading old rows:
+
+1. Each raw row is typed and repaired with the batch expressions, giving its
+   contribution: order date, store, customer, net flag, sales, profit, units.
+2. A stateful operator keyed by transaction id (``applyInPandasWithState``,
+   kept in Spark's checkpointed state store) holds the winning copy.  When a
+   new copy wins, it emits the old contribution with sign -1 and the new one
+   with sign +1.  A late copy that loses emits nothing.
+3. ``foreachBatch`` merges those deltas into small stored tables: net sums per
+   (order date, store), net sums per month, and net line counts per
+   (customer, day), one table per month.  A batch rewrites only the months
+   its deltas touch, so its cost follows the batch, not the history.
+4. All tables of a batch are written as new versions and committed together
+   by a manifest written last.  A replayed batch whose id the manifest
+   already holds is skipped, so a stop and restart neither loses nor repeats
+   a row.
+
+There is no watermark, so a row of any age still updates its day and month.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tillwright.functions.numeric import money
+from tillwright.functions.rules import DEFAULT_RULES, Rules
+from tillwright.functions.text import clean_label
+from tillwright.operators.cleaning import typed_columns
+from tillwright.operators.financial import repair_financials
+from tillwright.operators.reports import kpis_from_monthly
+from tillwright.sources.feed import FEED_COLUMNS
+from tillwright.workers import run_in_workers
+
+c = F.col
+
+# The winner-tracking and summary functions run in Python workers.
+run_in_workers(__name__)
+
+_CONTRIBUTION_FIELDS = [
+    T.StructField("order_date", T.DateType(), True),
+    T.StructField("store_id", T.StringType(), True),
+    T.StructField("customer_id", T.StringType(), True),
+    T.StructField("is_net", T.BooleanType(), True),
+    T.StructField("sales", T.DecimalType(18, 2), True),
+    T.StructField("profit", T.DecimalType(18, 2), True),
+    T.StructField("quantity", T.LongType(), True),
+]
+_CONTRIBUTION = [f.name for f in _CONTRIBUTION_FIELDS]
+
+DELTA_SCHEMA = T.StructType(
+    [T.StructField("transaction_id", T.StringType(), True), T.StructField("sign", T.IntegerType(), False)]
+    + _CONTRIBUTION_FIELDS
+)
+
+# The winning copy: its arrival, its 36 raw values (for ties on arrival) and its contribution.
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("received_at", T.TimestampNTZType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("values_json", T.StringType(), True),
+    ]
+    + _CONTRIBUTION_FIELDS
+)
+
+
+def contributions(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each raw row's arrival, raw values and contribution to the revenue reports.
+
+    The same strict casts, status cleaning and financial repair as the batch
+    job; a value that does not cast stops the stream.
+    """
+    typed = raw.select(
+        "transaction_id",
+        "received_at",
+        "source_file",
+        F.to_json(F.array(*[c(col) for col in FEED_COLUMNS])).alias("values_json"),
+        "store_id",
+        "customer_id",
+        clean_label("order_status").alias("order_status"),
+        *[expr.alias(name) for name, expr in typed_columns().items()],
+    )
+    repaired = repair_financials(typed, rules)
+    return repaired.select(
+        "transaction_id",
+        "received_at",
+        "source_file",
+        "values_json",
+        "order_date",
+        "store_id",
+        "customer_id",
+        (c("order_status") != rules.cancelled_status).alias("is_net"),
+        c("sales_amount_clean").alias("sales"),
+        c("profit_clean").alias("profit"),
+        c("quantity_clean").alias("quantity"),
+    )
+
+
+def _values_key(values_json: str | None) -> tuple:
+    """Ascending order of the 36 raw values, a NULL after any value."""
+    values = json.loads(values_json) if values_json else []
+    return tuple((v is None, v or "") for v in values)
+
+
+def _arrival(r: dict) -> tuple:
+    """Arrival order of a copy: received_at, then source_file; a missing value sorts first."""
+    return (r["received_at"] is not None, r["received_at"] or 0, r["source_file"] is not None, r["source_file"] or "")
+
+
+def _winner(rows: list[dict]) -> dict:
+    """Latest received_at, then greatest source_file, then smallest raw values."""
+    latest = max(_arrival(r) for r in rows)
+    tied = [r for r in rows if _arrival(r) == latest]
+    return min(tied, key=lambda r: _values_key(r["values_json"]))
+
+
+def _plain(value):
+    """A pandas cell as a plain Python value (NaN and NaT become None)."""
+    if value is None:
+        return None
+    try:
+        if pd.isna(value):
+            return None
+    except (TypeError, ValueError):
+        return value
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
+    return value
+
+
+def _track_winner(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the winning copy of one transaction; emit -old/+new contributions when it changes."""
+    rows = [{k: _plain(v) for k, v in r.items()} for pdf in batches for r in pdf.to_dict("records")]
+    previous = None
+    if state.exists:
+        previous = {k: _plain(v) for k, v in zip(STATE_SCHEMA.names, state.get)}
+        rows.append(previous)
+    for r in rows:
+        if r["received_at"] is not None:
+            r["received_at"] = pd.Timestamp(r["received_at"])
+    best = _winner(rows)
+    if previous is not None and best is previous:
+        return
+    out = []
+    if previous is not None:
+        out.append({"transaction_id": key[0], "sign": -1, **{k: previous[k] for k in _CONTRIBUTION}})
+    out.append({"transaction_id": key[0], "sign": 1, **{k: best[k] for k in _CONTRIBUTION}})
+    stored = dict(best)
+    stored["received_at"] = None if best["received_at"] is None else best["received_at"].to_pydatetime()
+    state.update(tuple(stored[k] for k in STATE_SCHEMA.names))
+    yield pd.DataFrame(out, columns=DELTA_SCHEMA.names)
+
+
+def contribution_deltas(raw_stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The stream of signed contribution changes, one pair per change of winning copy."""
+    return (
+        contributions(raw_stream, rules)
+        .groupBy("transaction_id")
+        .applyInPandasWithState(_track_winner, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+# Net line counts per (customer, day); month_label names the month folder ("undated" for no date).
+_CUSTOMER_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("month_start", T.DateType(), True),
+        T.StructField("customer_id", T.StringType(), True),
+        T.StructField("order_date", T.DateType(), True),
+        T.StructField("lines", T.LongType(), True),
+        T.StructField("month_label", T.StringType(), True),
+    ]
+)
+
+
+def _sums(sign_weighted: dict[str, str]) -> list:
+    """Signed sums and signed non-NULL counts, so an all-NULL sum stays NULL after merging."""
+    aggs = []
+    for name, col in sign_weighted.items():
+        aggs.append(F.sum(c("sign") * c(col)).alias(name))
+        aggs.append(F.sum(F.when(c(col).isNotNull(), c("sign")).otherwise(0)).alias(f"{name}_n"))
+    return aggs
+
+
+def _merge(current: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Add ``delta`` to ``current`` key by key (NULL keys match NULL keys)."""
+    if current is None:
+        return delta
+    both = current.unionByName(delta)
+    return both.groupBy(*keys).agg(*[F.sum(col).alias(col) for col in sums])
+
+
+@dataclass
+class IncrementalRevenueStream:
+    """Exact, incremental store-day revenue and monthly KPIs over a raw feed stream."""
+
+    spark: SparkSession
+    root: str
+    rules: Rules = DEFAULT_RULES
+
+    @property
+    def checkpoint_path(self) -> str:
+        return f"{self.root}/_stream_checkpoint"
+
+    @property
+    def manifest_dir(self) -> str:
+        return f"{self.root}/manifests"
+
+    def manifest(self) -> dict:
+        """The last committed batch: its id and the table versions it wrote."""
+        try:
+            logs = self.spark.read.text(self.manifest_dir)
+        except AnalysisException:
+            return {"batch_id": -1, "tables": {}, "months": {}}
+        last = logs.orderBy(c("batch").desc()).select("value").first()
+        return json.loads(last[0]) if last else {"batch_id": -1, "tables": {}, "months": {}}
+
+    def _commit(self, manifest: dict) -> None:
+        """Record a batch as applied; written last, so a batch is either fully committed or not at all."""
+        line = self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1)
+        line.write.mode("overwrite").text(f"{self.manifest_dir}/batch={manifest['batch_id']}")
+
+    def _write(self, df: DataFrame, name: str) -> str:
+        path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
+    def _read(self, path: str | None) -> DataFrame | None:
+        return self.spark.read.parquet(path) if path else None
+
+    def apply(self, deltas: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch of deltas into the stored tables and commit them."""
+        manifest = self.manifest()
+        if batch_id <= manifest["batch_id"]:
+            return
+        net = deltas.where(c("is_net")).withColumn("month_start", F.trunc("order_date", "month")).persist()
+        tables = dict(manifest["tables"])
+        months = dict(manifest["months"])
+
+        sd_sums = ["transactions", "sales", "sales_n", "profit", "profit_n"]
+        store_day = net.groupBy("order_date", "store_id").agg(
+            F.sum("sign").alias("transactions"), *_sums({"sales": "sales", "profit": "profit"})
+        )
+        store_day = _merge(self._read(tables.get("store_day")), store_day, ["order_date", "store_id"], sd_sums)
+        tables["store_day"] = self._write(store_day.where(c("transactions") != 0), "store_day")
+
+        m_sums = ["lines", "sales", "sales_n", "profit", "profit_n", "quantity", "quantity_n"]
+        month = net.groupBy("month_start").agg(
+            F.sum("sign").alias("lines"), *_sums({"sales": "sales", "profit": "profit", "quantity": "quantity"})
+        )
+        month = _merge(self._read(tables.get("month")), month, ["month_start"], m_sums)
+        tables["month"] = self._write(month.where(c("lines") != 0), "month")
+
+        # Net line counts per (customer, day), stored per month; only touched months are rewritten.
+        label = F.coalesce(F.date_format("month_start", "yyyy-MM-dd"), F.lit("undated"))
+        day_lines = net.groupBy("month_start", "customer_id", "order_date").agg(F.sum("sign").alias("lines"))
+        touched = sorted({r[0] for r in day_lines.select(label.alias("l")).distinct().collect()})
+        old_paths = [months[t] for t in touched if t in months]
+        old = self.spark.read.parquet(*old_paths) if old_paths else None
+        keys = ["month_start", "customer_id", "order_date"]
+        merged = _merge(old, day_lines, keys, ["lines"]).where(c("lines") != 0).withColumn("month_label", label)
+        version = f"{self.root}/tables/customer_days/v-{uuid.uuid4().hex}"
+        merged.write.partitionBy("month_label").parquet(version)
+        written = self.spark.read.schema(_CUSTOMER_DAYS_SCHEMA).parquet(version)
+        counts = written.groupBy("month_label").agg(
+            F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("active_customers")
+        )
+        present = {r[0] for r in counts.select("month_label").collect()}
+        for t in touched:
+            months.pop(t, None)
+            if t in present:
+                months[t] = f"{version}/month_label={t}"
+        kept = self._read(tables.get("month_counts"))
+        if kept is not None:
+            counts = counts.unionByName(kept.where(~c("month_label").isin(*touched)))
+        tables["month_counts"] = self._write(counts, "month_counts")
+        net.unpersist()
+        self._commit({"batch_id": batch_id, "tables": tables, "months": months})
+
+    def start(self, raw_stream: DataFrame, available_now: bool = True):
+        writer = (
+            contribution_deltas(raw_stream, self.rules)
+            .writeStream.foreachBatch(self.apply)
+            .option("checkpointLocation", self.checkpoint_path)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    def run_to_end(self, raw_stream: DataFrame) -> None:
+        self.start(raw_stream, available_now=True).awaitTermination()
+
+    def store_daily_revenue(self) -> DataFrame:
+        """Net transactions, revenue and profit per order day and store."""
+        sd = self._read(self.manifest()["tables"].get("store_day"))
+        return sd.select(
+            "order_date",
+            "store_id",
+            c("transactions").cast("bigint").alias("transactions"),
+            money(F.when(c("sales_n") > 0, c("sales"))).alias("net_revenue"),
+            money(F.when(c("profit_n") > 0, c("profit"))).alias("net_profit"),
+        )
+
+    def monthly_kpis(self) -> DataFrame:
+        """The monthly KPI report over every row received so far."""
+        man = self.manifest()
+        month = self._read(man["tables"].get("month")).where(c("month_start").isNotNull())
+        counts = self._read(man["tables"].get("month_counts")).where(c("month_label") != "undated")
+        monthly = month.join(counts.withColumn("month_start", c("month_label").cast("date")), "month_start").select(
+            "month_start",
+            F.year("month_start").cast("int").alias("year"),
+            F.month("month_start").cast("int").alias("month"),
+            F.date_format("month_start", "yyyy-MM").alias("year_month"),
+            F.when(c("sales_n") > 0, c("sales")).alias("_revenue"),
+            F.when(c("profit_n") > 0, c("profit")).alias("_profit"),
+            c("orders").cast("bigint").alias("orders"),
+            F.when(c("quantity_n") > 0, c("quantity")).cast("bigint").alias("units_sold"),
+            c("active_customers").cast("bigint").alias("active_customers"),
+        )
+        return kpis_from_monthly(monthly)
+
