@@ -64,6 +64,20 @@ PAIRS = {
     "orphan_foreign_keys": (jobs.orphan_foreign_keys_job, ins.ORPHAN_FOREIGN_KEYS_SQL),
     "duplicate_key_report": (jobs.duplicate_key_report_job, ins.DUPLICATE_KEY_REPORT_SQL),
     "store_daily_revenue": (jobs.store_daily_revenue_job, ins.STORE_DAILY_REVENUE_SQL),
+    "repeat_buyer_mix": (jobs.repeat_buyer_mix_job, ins.REPEAT_BUYER_MIX_SQL),
+    "rfm_discount_targeting": (jobs.rfm_discount_targeting_job, ins.RFM_DISCOUNT_TARGETING_SQL),
+    "stage_typed_sales": (jobs.stage_typed_sales_job, clean_sql.STAGE_TYPED_SALES_SQL),
+    "flag_financials": (jobs.flag_financials_job, clean_sql.FLAG_FINANCIALS_SQL),
+    "recover_quantity": (jobs.recover_quantity_job, clean_sql.RECOVER_QUANTITY_SQL),
+    "recover_discount": (jobs.recover_discount_job, clean_sql.RECOVER_DISCOUNT_SQL),
+    "reconcile_sales_amount": (jobs.reconcile_sales_amount_job, clean_sql.RECONCILE_SALES_AMOUNT_SQL),
+    "reconcile_profit": (jobs.reconcile_profit_job, clean_sql.RECONCILE_PROFIT_SQL),
+    "impute_delivery_days": (jobs.impute_delivery_days_job, clean_sql.IMPUTE_DELIVERY_DAYS_SQL),
+    "business_flags": (jobs.business_flags_job, clean_sql.BUSINESS_FLAGS_SQL),
+    "not_null_violations": (jobs.not_null_violations_job, ins.NOT_NULL_VIOLATIONS_SQL),
+    "reconcile_warehouse": (jobs.reconcile_warehouse_job, ins.RECONCILE_WAREHOUSE_SQL),
+    "refresh_warehouse": (jobs.refresh_warehouse_job, ins.REFRESH_WAREHOUSE_SQL),
+    "build_star_schema": (jobs.build_star_schema_job, ins.BUILD_STAR_SCHEMA_SQL),
     "order_value_bands": (jobs.order_value_bands_job, ins.ORDER_VALUE_BANDS_SQL),
 }
 

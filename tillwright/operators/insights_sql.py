@@ -5,7 +5,7 @@ Built on the star schema's reference CTEs; rounding as in :mod:`reports_sql`.
 
 from __future__ import annotations
 
-from tillwright.operators.reports_sql import STAR_CTES, sql_div, sql_mean, sql_money, sql_pct
+from tillwright.operators.reports_sql import RFM_CTES, STAR_CTES, sql_div, sql_mean, sql_money, sql_pct
 
 PROMO_SEASON_MARGIN_SQL = f"""WITH {STAR_CTES},
 orders AS (
@@ -286,3 +286,98 @@ SELECT value_band, orders, lines, {sql_money('r')} AS net_revenue, {sql_div('r',
        {sql_pct('p', 'r')} AS profit_margin_pct, {sql_div('ds', 'dn')} AS avg_discount_pct,
        {sql_pct('orders', 'sum(orders) OVER ()')} AS share_of_orders_pct
 FROM grouped"""
+
+NOT_NULL_VIOLATIONS_SQL = f"""WITH {STAR_CTES}
+SELECT 'dim_date' AS table_name, c.column_name, c.violations FROM (
+    SELECT unnest(['date_key', 'full_date', 'year', 'quarter', 'month', 'month_name', 'year_month', 'month_start',
+                   'iso_week', 'day_of_month', 'weekday_num', 'weekday_name', 'is_weekend']) AS column_name,
+           unnest([count(*) FILTER (WHERE date_key IS NULL), count(*) FILTER (WHERE full_date IS NULL),
+                   count(*) FILTER (WHERE year IS NULL), count(*) FILTER (WHERE quarter IS NULL),
+                   count(*) FILTER (WHERE month IS NULL), count(*) FILTER (WHERE month_name IS NULL),
+                   count(*) FILTER (WHERE year_month IS NULL), count(*) FILTER (WHERE month_start IS NULL),
+                   count(*) FILTER (WHERE iso_week IS NULL), count(*) FILTER (WHERE day_of_month IS NULL),
+                   count(*) FILTER (WHERE weekday_num IS NULL), count(*) FILTER (WHERE weekday_name IS NULL),
+                   count(*) FILTER (WHERE is_weekend IS NULL)]) AS violations
+    FROM dim_date) c
+UNION ALL SELECT 'dim_store', 'store_id', count(*) FILTER (WHERE store_id IS NULL) FROM dim_store
+UNION ALL SELECT 'dim_product', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM dim_product
+UNION ALL SELECT 'dim_customer', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM dim_customer
+UNION ALL SELECT 'fact_sales', c.column_name, c.violations FROM (
+    SELECT unnest(['transaction_id', 'order_id', 'date_key', 'customer_id', 'product_id', 'store_id',
+                   'is_unresolved_amount', 'is_cancelled', 'is_returned', 'status_return_mismatch',
+                   'is_net_revenue']) AS column_name,
+           unnest([count(*) FILTER (WHERE transaction_id IS NULL), count(*) FILTER (WHERE order_id IS NULL),
+                   count(*) FILTER (WHERE date_key IS NULL), count(*) FILTER (WHERE customer_id IS NULL),
+                   count(*) FILTER (WHERE product_id IS NULL), count(*) FILTER (WHERE store_id IS NULL),
+                   count(*) FILTER (WHERE is_unresolved_amount IS NULL), count(*) FILTER (WHERE is_cancelled IS NULL),
+                   count(*) FILTER (WHERE is_returned IS NULL),
+                   count(*) FILTER (WHERE status_return_mismatch IS NULL),
+                   count(*) FILTER (WHERE is_net_revenue IS NULL)]) AS violations
+    FROM fact_sales) c"""
+
+RECONCILE_WAREHOUSE_SQL = f"""WITH {STAR_CTES},
+expected AS (
+    SELECT count(*) FILTER (WHERE is_cancelled) AS cancelled, count(*) FILTER (WHERE status_return_mismatch) AS mismatches
+    FROM sales_clean
+), sides AS (
+    SELECT (SELECT count(*) FROM sales_clean) AS clean_rows, (SELECT count(*) FROM fact_sales) AS fact_rows,
+           (SELECT sum(sales_amount) FILTER (WHERE is_net_revenue) FROM sales_clean) AS clean_net,
+           (SELECT sum(sales_amount) FILTER (WHERE is_net_revenue) FROM fact_sales) AS fact_net,
+           (SELECT count(*) FROM fact_sales f WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.date_key))
+               AS orphans,
+           (SELECT count(*) FILTER (WHERE is_cancelled) FROM fact_sales) AS cancelled,
+           (SELECT count(*) FILTER (WHERE status_return_mismatch) FROM fact_sales) AS mismatches
+)
+SELECT 'row count matches sales_clean' AS check_name, clean_rows = fact_rows AS passed FROM sides
+UNION ALL SELECT 'net revenue matches sales_clean',
+       CASE WHEN clean_net IS NULL AND fact_net IS NULL THEN NULL ELSE clean_net IS NOT DISTINCT FROM fact_net END FROM sides
+UNION ALL SELECT 'no orphan dates', orphans = 0 FROM sides
+UNION ALL SELECT 'cancelled rows = ' || e.cancelled, s.cancelled = e.cancelled FROM sides s, expected e
+UNION ALL SELECT 'status/return mismatches = ' || e.mismatches, s.mismatches = e.mismatches FROM sides s, expected e"""
+
+REFRESH_WAREHOUSE_SQL = RECONCILE_WAREHOUSE_SQL
+
+BUILD_STAR_SCHEMA_SQL = f"""WITH {STAR_CTES}
+SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date
+UNION ALL SELECT 'dim_store', count(*) FROM dim_store
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
+
+REPEAT_BUYER_MIX_SQL = f"""WITH {RFM_CTES},
+buyer_totals AS (
+    SELECT customer_id, sum(sales_amount) AS r, sum(profit) AS p,
+           sum(discount_percentage) AS ds, count(discount_percentage) AS dn
+    FROM fact_sales WHERE is_net_revenue GROUP BY customer_id
+), grouped AS (
+    SELECT f.rfm_segment, CASE WHEN f.frequency >= 2 THEN 'Repeat' ELSE 'One-time' END AS buyer_type,
+           count(*) AS customers, sum(c.r) AS r, sum(c.p) AS p, sum(c.ds) AS ds, sum(c.dn) AS dn
+    FROM rfm f LEFT JOIN buyer_totals c ON f.customer_id = c.customer_id
+    GROUP BY 1, 2
+)
+SELECT rfm_segment, buyer_type, customers,
+       {sql_pct('customers', 'sum(customers) OVER (PARTITION BY rfm_segment)')} AS share_of_segment_pct,
+       {sql_money('r')} AS net_revenue, {sql_money('p')} AS net_profit, {sql_pct('p', 'r')} AS profit_margin_pct,
+       {sql_div('ds', 'dn')} AS avg_discount_pct
+FROM grouped"""
+
+RFM_DISCOUNT_TARGETING_SQL = f"""WITH {RFM_CTES},
+buyer_totals AS (
+    SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE discount_percentage >= 20) AS deep,
+           sum(discount_percentage) AS ds, count(discount_percentage) AS dn,
+           sum(sales_amount) AS r, sum(profit) AS p,
+           sum(sales_amount) FILTER (WHERE discount_percentage >= 20) AS dr,
+           sum(profit) FILTER (WHERE discount_percentage >= 20) AS dp
+    FROM fact_sales WHERE is_net_revenue GROUP BY customer_id
+), grouped AS (
+    SELECT f.rfm_segment, count(*) AS customers, sum(c.n) AS transactions, sum(c.deep) AS deep_discount_txns,
+           sum(c.ds) AS ds, sum(c.dn) AS dn, sum(c.r) AS r, sum(c.p) AS p, sum(c.dr) AS dr, sum(c.dp) AS dp
+    FROM rfm f JOIN buyer_totals c ON f.customer_id = c.customer_id
+    GROUP BY 1
+)
+SELECT rfm_segment, customers, CAST(transactions AS BIGINT) AS transactions,
+       CAST(deep_discount_txns AS BIGINT) AS deep_discount_txns,
+       {sql_pct('deep_discount_txns', 'transactions')} AS deep_discount_pct, {sql_div('ds', 'dn')} AS avg_discount_pct,
+       {sql_money('r')} AS net_revenue, {sql_pct('p', 'r')} AS profit_margin_pct,
+       {sql_pct('dp', 'dr')} AS deep_discount_margin_pct
+FROM grouped"""

@@ -189,7 +189,7 @@ SELECT discount_percentage, transactions, units_sold, avg_units_per_txn,
        avg_profit_per_txn, loss_making_txns, {sql_pct('loss_making_txns', 'transactions')} AS loss_making_pct
 FROM grouped"""
 
-CUSTOMER_RFM_SQL = f"""WITH {STAR_CTES},
+RFM_CTES = f"""{STAR_CTES},
 end_date AS (SELECT max(d.full_date) AS end_date FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key),
 per_customer AS (
     SELECT f.customer_id, max(d.full_date) AS last_order_date,
@@ -206,7 +206,7 @@ per_customer AS (
            CAST(ntile(5) OVER (ORDER BY frequency ASC NULLS LAST, customer_id) AS INTEGER) AS f_score,
            CAST(ntile(5) OVER (ORDER BY m ASC NULLS LAST, customer_id) AS INTEGER) AS m_score
     FROM base
-)
+), rfm AS (
 SELECT customer_id, customer_name, customer_gender, age_band, latest_segment, last_order_date, recency_days,
        frequency, {sql_money('m')} AS monetary, {sql_div('m', 'frequency')} AS avg_order_value,
        r_score, f_score, m_score,
@@ -216,7 +216,10 @@ SELECT customer_id, customer_name, customer_gender, age_band, latest_segment, la
             WHEN r_score <= 2 AND f_score >= 4 THEN 'At Risk'
             WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
             ELSE 'Needs Attention' END AS rfm_segment
-FROM scored"""
+FROM scored
+)"""
+
+CUSTOMER_RFM_SQL = f"WITH {RFM_CTES}\nSELECT * FROM rfm"
 
 RETURN_CANCEL_RATES_SQL = f"""WITH {STAR_CTES},
 grouped AS (

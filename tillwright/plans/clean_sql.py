@@ -154,3 +154,31 @@ SELECT transaction_id, quantity_raw, unit_price, discount_pct_raw, sales_amount_
 FROM financial"""
 
 DELIVERY_MEDIANS_SQL = f"WITH {SALES_CLEAN_CTES}\nSELECT * FROM medians"
+
+STAGE_TYPED_SALES_SQL = f"""WITH {SALES_CLEAN_CTES}
+SELECT transaction_id, order_id, customer_id, customer_name, customer_gender, customer_segment, customer_age,
+       order_date, order_time, order_year, sales_channel, store_id, store_name, country, region, city,
+       product_id, product_name, product_category, product_subcategory, quantity_raw, unit_price,
+       discount_pct_raw, sales_amount_raw, cost_amount, profit_raw, payment_method, order_status,
+       shipping_method, delivery_days_raw, return_flag, return_reason, sales_representative, promotion_code,
+       customer_rating, inventory_level
+FROM staged"""
+
+FLAG_FINANCIALS_SQL = f"""WITH {SALES_CLEAN_CTES}
+SELECT transaction_id, is_bad_qty, is_bad_disc, profit_confirms_sales FROM financial"""
+
+RECOVER_QUANTITY_SQL = f"WITH {SALES_CLEAN_CTES}\nSELECT transaction_id, quantity_clean FROM financial"
+
+RECOVER_DISCOUNT_SQL = f"WITH {SALES_CLEAN_CTES}\nSELECT transaction_id, discount_pct_clean FROM financial"
+
+RECONCILE_SALES_AMOUNT_SQL = f"""WITH {SALES_CLEAN_CTES}
+SELECT transaction_id, calc_amount, is_off, sales_amount_clean, is_unresolved_amount FROM financial"""
+
+RECONCILE_PROFIT_SQL = f"WITH {SALES_CLEAN_CTES}\nSELECT transaction_id, profit_clean FROM financial"
+
+IMPUTE_DELIVERY_DAYS_SQL = f"""WITH {SALES_CLEAN_CTES}
+SELECT f.transaction_id, f.shipping_method, f.delivery_days_raw, s.delivery_days
+FROM financial f JOIN sales_clean s ON f.transaction_id IS NOT DISTINCT FROM s.transaction_id"""
+
+BUSINESS_FLAGS_SQL = f"""WITH {SALES_CLEAN_CTES}
+SELECT transaction_id, is_cancelled, is_net_revenue, is_returned, status_return_mismatch FROM sales_clean"""
