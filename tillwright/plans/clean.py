@@ -32,7 +32,7 @@ from tillwright.operators.financial import (
     repair_financials,
 )
 from tillwright.operators.quality import quality_counts, quality_log_rows
-from tillwright.sources.warehouse import materialized, read_table, write_table
+from tillwright.sources.warehouse import materialized, read_table, sized_lookup, write_table
 
 c = F.col
 
@@ -111,7 +111,13 @@ def clean_stages(
     latest_first: Sequence[Column] | None = None,
     materialize: bool = False,
 ) -> CleanStages:
-    """Build the cleaning plan; with ``materialize`` the two shared stages are materialized."""
+    """Build the cleaning plan.
+
+    With ``materialize`` the shared stages (dedup, lookups, financial) are
+    stored as tables, and each lookup is broadcast only when its row count
+    proves it small; the customer lookup grows with the data and is normally
+    joined with a shuffle.
+    """
     dedup = dedup_feed(feed, latest_first)
     if materialize:
         dedup = materialized(dedup)
@@ -119,12 +125,20 @@ def clean_stages(
     name_gender = resolve_name_gender(dedup, rules)
     age_summary = age_text_summary(dedup, rules)
     customers = resolve_customers(name_gender, best_age(age_summary))
-    staged = stage_typed_sales(dedup, regions, products, customers, rules)
+    region_side, product_side, customer_side = regions, products, customers
+    if materialize:
+        products, customers = materialized(products), materialized(customers)
+        region_side, product_side, customer_side = (sized_lookup(t) for t in (regions, products, customers))
+    staged = stage_typed_sales(dedup, region_side, product_side, customer_side, rules)
     financial = repair_financials(staged, rules)
     if materialize:
         financial = materialized(financial)
     medians = delivery_medians(financial)
-    clean = finish_clean(financial, medians, rules)
+    median_side = medians
+    if materialize:
+        medians = materialized(medians)
+        median_side = sized_lookup(medians)
+    clean = finish_clean(financial, median_side, rules)
     return CleanStages(feed, dedup, products, name_gender, age_summary, customers, staged, financial, medians, clean)
 
 

@@ -57,6 +57,21 @@ def materialized(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Largest lookup, in rows, that is broadcast to every task; lookups here are a
+# few short columns, so this keeps a broadcast in the tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The count is an action, so pass a stored (materialised) lookup: counting
+    it reads file metadata or a small table.  A lookup over the bound is
+    joined with a shuffle instead.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
 def _is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
