@@ -43,6 +43,7 @@ PAIRS = {
     "return_cancel_rates": (jobs.return_cancel_rates_job, rep.RETURN_CANCEL_RATES_SQL),
     "payment_mix": (jobs.payment_mix_job, rep.PAYMENT_MIX_SQL),
     "delivery_performance": (jobs.delivery_performance_job, rep.DELIVERY_PERFORMANCE_SQL),
+    "publish_report_views": (jobs.publish_report_views_job, rep.PUBLISH_REPORT_VIEWS_SQL),
     "promo_season_margin": (jobs.promo_season_margin_job, ins.PROMO_SEASON_MARGIN_SQL),
     "channel_region_profit": (jobs.channel_region_profit_job, ins.CHANNEL_REGION_PROFIT_SQL),
     "inventory_vs_discount": (jobs.inventory_vs_discount_job, ins.INVENTORY_VS_DISCOUNT_SQL),
@@ -65,6 +66,7 @@ PAIRS = {
     "duplicate_key_report": (jobs.duplicate_key_report_job, ins.DUPLICATE_KEY_REPORT_SQL),
     "store_daily_revenue": (jobs.store_daily_revenue_job, ins.STORE_DAILY_REVENUE_SQL),
     "repeat_buyer_mix": (jobs.repeat_buyer_mix_job, ins.REPEAT_BUYER_MIX_SQL),
+    "order_customer_components": (jobs.order_customer_components_job, ins.ORDER_CUSTOMER_COMPONENTS_SQL),
     "rfm_discount_targeting": (jobs.rfm_discount_targeting_job, ins.RFM_DISCOUNT_TARGETING_SQL),
     "stage_typed_sales": (jobs.stage_typed_sales_job, clean_sql.STAGE_TYPED_SALES_SQL),
     "flag_financials": (jobs.flag_financials_job, clean_sql.FLAG_FINANCIALS_SQL),

@@ -381,3 +381,27 @@ SELECT rfm_segment, customers, CAST(transactions AS BIGINT) AS transactions,
        {sql_money('r')} AS net_revenue, {sql_pct('p', 'r')} AS profit_margin_pct,
        {sql_pct('dp', 'dr')} AS deep_discount_margin_pct
 FROM grouped"""
+
+# Reachability closure over customers sharing an order id; quadratic per component, fine for testing.
+ORDER_CUSTOMER_COMPONENTS_SQL = f"""WITH RECURSIVE {STAR_CTES},
+pairs AS (
+    SELECT DISTINCT order_id, customer_id FROM fact_sales WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+), shared AS (
+    SELECT order_id, customer_id FROM pairs
+    WHERE order_id IN (SELECT order_id FROM pairs GROUP BY order_id HAVING count(*) > 1)
+), edges AS (
+    SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM shared a JOIN shared b ON a.order_id = b.order_id
+), reach(customer_id, other) AS (
+    SELECT src, dst FROM edges
+    UNION
+    SELECT r.customer_id, e.dst FROM reach r JOIN edges e ON r.other = e.src
+), components AS (
+    SELECT customer_id, min(other) AS component_id FROM reach GROUP BY customer_id
+), sizes AS (
+    SELECT component_id, count(*) AS component_size FROM components GROUP BY component_id
+), orders AS (
+    SELECT c.component_id, count(DISTINCT s.order_id) AS shared_order_ids
+    FROM shared s JOIN components c ON s.customer_id = c.customer_id GROUP BY c.component_id
+)
+SELECT c.customer_id, c.component_id, s.component_size, o.shared_order_ids
+FROM components c JOIN sizes s ON c.component_id = s.component_id JOIN orders o ON c.component_id = o.component_id"""

@@ -262,3 +262,20 @@ SELECT shipping_method, transactions, avg_delivery_days, {sql_money('med', 1)} A
        {sql_pct('cancelled', 'transactions')} AS cancel_rate_pct, {sql_pct('returned', 'kept')} AS return_rate_pct,
        avg_rating
 FROM grouped"""
+
+# Each published view and the report query behind it.
+_VIEW_SQL = {
+    "v_monthly_kpis": MONTHLY_KPIS_SQL,
+    "v_category_performance": CATEGORY_PERFORMANCE_SQL,
+    "v_product_performance": PRODUCT_PERFORMANCE_SQL,
+    "v_store_region_performance": STORE_REGION_PERFORMANCE_SQL,
+    "v_discount_impact": DISCOUNT_IMPACT_SQL,
+    "v_customer_rfm": CUSTOMER_RFM_SQL,
+    "v_return_cancel_rates": RETURN_CANCEL_RATES_SQL,
+    "v_payment_mix": PAYMENT_MIX_SQL,
+    "v_delivery_performance": DELIVERY_PERFORMANCE_SQL,
+}
+
+PUBLISH_REPORT_VIEWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in _VIEW_SQL.items()
+)

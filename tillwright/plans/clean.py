@@ -113,10 +113,12 @@ def clean_stages(
 ) -> CleanStages:
     """Build the cleaning plan.
 
-    With ``materialize`` the shared stages (dedup, lookups, financial) are
-    stored as tables, and each lookup is broadcast only when its row count
-    proves it small; the customer lookup grows with the data and is normally
-    joined with a shuffle.
+    With ``materialize`` the shared stages (dedup, financial) are stored as
+    tables, and the product and delivery-median lookups are stored and
+    broadcast only when their row count proves them small.  The customer
+    lookup grows with the data (about one customer per seven lines), so it
+    is left to a shuffle join, which adaptive execution may still turn into
+    a broadcast when its measured size is small.
     """
     dedup = dedup_feed(feed, latest_first)
     if materialize:
@@ -125,11 +127,11 @@ def clean_stages(
     name_gender = resolve_name_gender(dedup, rules)
     age_summary = age_text_summary(dedup, rules)
     customers = resolve_customers(name_gender, best_age(age_summary))
-    region_side, product_side, customer_side = regions, products, customers
+    region_side, product_side = regions, products
     if materialize:
-        products, customers = materialized(products), materialized(customers)
-        region_side, product_side, customer_side = (sized_lookup(t) for t in (regions, products, customers))
-    staged = stage_typed_sales(dedup, region_side, product_side, customer_side, rules)
+        products = materialized(products)
+        region_side, product_side = sized_lookup(regions), sized_lookup(products)
+    staged = stage_typed_sales(dedup, region_side, product_side, customers, rules)
     financial = repair_financials(staged, rules)
     if materialize:
         financial = materialized(financial)
