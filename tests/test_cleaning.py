@@ -19,6 +19,7 @@ from tillwright.sources.feed import FEED_COLUMNS, FEED_SCHEMA
 
 def feed_rows(spark, rows):
     """Build feed rows from dicts; unspecified columns are NULL."""
+    # Names, ids and values in these tests are made up for the test.
     full = []
     for i, r in enumerate(rows):
         base = {c: None for c in FEED_COLUMNS}

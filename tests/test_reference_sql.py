@@ -90,3 +90,13 @@ def test_matches_reference_sql(spark, data_root, sample, name):
     folder = os.path.join(data_root, sample)
     job, sql = PAIRS[name]
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_quality_log_counts_match_reference_sql(spark, data_root, sample):
+    from tests.reference import run_sql
+
+    folder = os.path.join(data_root, sample)
+    got = {r["rule_no"]: (r["step"], r["rows_affected"]) for r in jobs.data_quality_log_job(spark, folder).collect()}
+    _, rows = run_sql(folder, ins.DATA_QUALITY_COUNTS_SQL)
+    assert got == {no: (step, n) for no, step, n in rows}

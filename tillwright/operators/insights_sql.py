@@ -405,3 +405,24 @@ pairs AS (
 )
 SELECT c.customer_id, c.component_id, s.component_size, o.shared_order_ids
 FROM components c JOIN sizes s ON c.component_id = s.component_id JOIN orders o ON c.component_id = o.component_id"""
+
+# The fifteen audit counts (rule_no, step, rows_affected); the run time and rule wording are left out.
+DATA_QUALITY_COUNTS_SQL = f"""WITH {STAR_CTES},
+ages AS (SELECT customer_id FROM age_candidates GROUP BY customer_id HAVING count(DISTINCT age) > 1)
+SELECT * FROM (VALUES
+    (1, '1. Dedup', (SELECT count(*) FROM sales_feed) - (SELECT count(*) FROM dedup)),
+    (2, '2. Reference', (SELECT count(*) FROM dedup WHERE product_name IS NULL)),
+    (3, '2. Reference', (SELECT count(*) FROM name_gender WHERE customer_name = 'Unknown Customer')),
+    (4, '2. Reference', (SELECT count(*) FROM name_gender WHERE customer_gender = 'Unknown')),
+    (5, '2. Reference', (SELECT count(*) FROM ages)),
+    (6, '3. Geography', (SELECT count(*) FROM dedup WHERE region IN ('N. Varos', 'West March', 'ILE-SOREL', 'inner fenn'))),
+    (7, '3. Text', (SELECT count(*) FROM dedup WHERE payment_method IN ('credit card', 'paypal', 'DebitCard', 'Bank transfer'))),
+    (8, '4. Financial', (SELECT count(*) FROM financial WHERE is_bad_qty)),
+    (9, '4. Financial', (SELECT count(*) FROM financial WHERE is_bad_disc)),
+    (10, '4. Financial', (SELECT count(*) FROM financial WHERE sales_amount_clean <> sales_amount_raw AND NOT is_unresolved_amount)),
+    (11, '4. Financial', (SELECT count(*) FROM financial WHERE profit_clean <> profit_raw)),
+    (12, '4. Financial', (SELECT count(*) FROM financial WHERE is_unresolved_amount)),
+    (13, '5. Delivery', (SELECT count(*) FROM financial WHERE delivery_days_raw IS NULL)),
+    (14, '6. Business rule', (SELECT count(*) FROM sales_clean WHERE is_cancelled)),
+    (15, '6. Business rule', (SELECT count(*) FROM sales_clean WHERE status_return_mismatch))
+) AS t(rule_no, step, rows_affected)"""
