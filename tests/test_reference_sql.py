@@ -67,6 +67,9 @@ PAIRS = {
     "store_daily_revenue": (jobs.store_daily_revenue_job, ins.STORE_DAILY_REVENUE_SQL),
     "repeat_buyer_mix": (jobs.repeat_buyer_mix_job, ins.REPEAT_BUYER_MIX_SQL),
     "order_customer_components": (jobs.order_customer_components_job, ins.ORDER_CUSTOMER_COMPONENTS_SQL),
+    "load_feed_csv": (jobs.load_feed_csv_job, clean_sql.LOAD_FEED_CSV_SQL),
+    "merge_feed_drop": (jobs.merge_feed_drop_job, clean_sql.MERGE_FEED_DROP_SQL),
+    "refresh_after_merge": (jobs.refresh_after_merge_job, rep.REFRESH_AFTER_MERGE_SQL),
     "rfm_discount_targeting": (jobs.rfm_discount_targeting_job, ins.RFM_DISCOUNT_TARGETING_SQL),
     "stage_typed_sales": (jobs.stage_typed_sales_job, clean_sql.STAGE_TYPED_SALES_SQL),
     "flag_financials": (jobs.flag_financials_job, clean_sql.FLAG_FINANCIALS_SQL),

@@ -7,7 +7,7 @@ places and its digits read as an integer, so no step goes through a double.
 
 from __future__ import annotations
 
-from tillwright.plans.clean_sql import SALES_CLEAN_CTES, sql_round_div
+from tillwright.plans.clean_sql import MERGED_CLEAN_CTES, SALES_CLEAN_CTES, sql_round_div
 
 
 def sql_unscaled(expr: str) -> str:
@@ -57,9 +57,12 @@ def _dimension(table: str, key: str, cols: list[tuple[str, str | None]]) -> str:
 
 _CITY = "array_to_string(list_transform(regexp_extract_all(trim(city), '([\\p{L}\\p{N}]+|[^\\p{L}\\p{N}]+)'), lambda r: upper(r[1]) || lower(r[2:])), '')"
 
-STAR_CTES = ",\n".join(
-    [
-        SALES_CLEAN_CTES,
+def star_ctes(clean_ctes: str) -> str:
+    """The star schema's CTEs on top of a CTE chain ending in ``sales_clean``."""
+    return ",\n".join([clean_ctes, *_STAR_PARTS])
+
+
+_STAR_PARTS = [
         """dim_date AS (
     SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key,
            CAST(d AS DATE) AS full_date,
@@ -100,16 +103,16 @@ STAR_CTES = ",\n".join(
            is_unresolved_amount, is_cancelled, is_returned, status_return_mismatch, is_net_revenue
     FROM sales_clean
 )""",
-    ]
-)
+]
+
+STAR_CTES = star_ctes(SALES_CLEAN_CTES)
 
 DIM_STORE_SQL = f"WITH {STAR_CTES}\nSELECT * FROM dim_store"
 DIM_PRODUCT_SQL = f"WITH {STAR_CTES}\nSELECT * FROM dim_product"
 DIM_CUSTOMER_SQL = f"WITH {STAR_CTES}\nSELECT * FROM dim_customer"
 FACT_SALES_SQL = f"WITH {STAR_CTES}\nSELECT * FROM fact_sales"
 
-MONTHLY_KPIS_SQL = f"""WITH {STAR_CTES},
-per_order AS (
+MONTHLY_KPIS_BODY = f"""per_order AS (
     SELECT date_key, customer_id, sum(sales_amount) AS rev, sum(profit) AS prof, sum(quantity) AS units
     FROM fact_sales WHERE is_net_revenue GROUP BY date_key, customer_id
 ), monthly AS (
@@ -130,6 +133,8 @@ SELECT month_start, year, month, year_month,
        {sql_money('ytd')} AS revenue_ytd
 FROM growth"""
 
+MONTHLY_KPIS_SQL = f"WITH {STAR_CTES},\n{MONTHLY_KPIS_BODY}"
+
 CATEGORY_PERFORMANCE_SQL = f"""WITH {STAR_CTES},
 grouped AS (
     SELECT p.product_category, p.product_subcategory, count(*) AS transactions,
@@ -279,3 +284,5 @@ _VIEW_SQL = {
 PUBLISH_REPORT_VIEWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in _VIEW_SQL.items()
 )
+
+REFRESH_AFTER_MERGE_SQL = f"WITH {star_ctes(MERGED_CLEAN_CTES)},\n{MONTHLY_KPIS_BODY}"

@@ -8,6 +8,7 @@ exactly once, halves away from zero, as the Spark job does.
 
 from __future__ import annotations
 
+from tillwright.sources.feed import FEED_COLUMNS
 from tillwright.operators.cleaning_sql import (
     AGE_CANDIDATES_CTE,
     CUSTOMERS_CTE,
@@ -130,20 +131,20 @@ SALES_CLEAN_CTE = """sales_clean AS (
     FROM financial f LEFT JOIN medians m ON f.shipping_method = m.shipping_method
 )"""
 
-SALES_CLEAN_CTES = ",\n".join(
-    [
-        DEDUP_CTE,
-        PRODUCT_LOOKUP_CTE,
-        NAME_GENDER_CTE,
-        AGE_CANDIDATES_CTE,
-        RESOLVED_AGE_CTE,
-        CUSTOMERS_CTE,
-        STAGED_CTE,
-        FINANCIAL_CTE,
-        MEDIANS_CTE,
-        SALES_CLEAN_CTE,
-    ]
-)
+# Everything after dedup, reading the ``dedup`` CTE.
+AFTER_DEDUP_CTES = [
+    PRODUCT_LOOKUP_CTE,
+    NAME_GENDER_CTE,
+    AGE_CANDIDATES_CTE,
+    RESOLVED_AGE_CTE,
+    CUSTOMERS_CTE,
+    STAGED_CTE,
+    FINANCIAL_CTE,
+    MEDIANS_CTE,
+    SALES_CLEAN_CTE,
+]
+
+SALES_CLEAN_CTES = ",\n".join([DEDUP_CTE, *AFTER_DEDUP_CTES])
 
 CLEAN_SALES_FEED_SQL = f"WITH {SALES_CLEAN_CTES}\nSELECT * FROM sales_clean"
 
@@ -182,3 +183,47 @@ FROM financial f JOIN sales_clean s ON f.transaction_id IS NOT DISTINCT FROM s.t
 
 BUSINESS_FLAGS_SQL = f"""WITH {SALES_CLEAN_CTES}
 SELECT transaction_id, is_cancelled, is_net_revenue, is_returned, status_return_mismatch FROM sales_clean"""
+
+
+# A drop line split into fields: quoted fields keep commas and lose their quotes
+# (a doubled quote is one quote); an unquoted empty field is NULL.
+_FIELDS = (
+    "list_transform(regexp_extract_all(line || ',', '(\"(?:[^\"]|\"\")*\"|[^,]*),', 1), "
+    "lambda t: CASE WHEN starts_with(t, '\"') THEN replace(t[2:-2], '\"\"', '\"') "
+    "WHEN t = '' THEN NULL ELSE t END)"
+)
+
+DROP_RECORDS_CTE = f"""drop_lines AS (
+    SELECT DISTINCT file_name, line_no, line FROM feed_lines WHERE line_no > 1
+), drop_fields AS (
+    SELECT file_name, line_no, {_FIELDS} AS f FROM drop_lines
+), drop_records AS (
+    SELECT file_name, line_no, {", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(FEED_COLUMNS))}
+    FROM drop_fields
+    WHERE file_name NOT IN (SELECT file_name FROM drop_fields WHERE len(f) <> {len(FEED_COLUMNS)})
+)"""
+
+LOAD_FEED_CSV_SQL = f"WITH {DROP_RECORDS_CTE}\nSELECT * FROM drop_records"
+
+_MERGED_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in FEED_COLUMNS)
+
+# Stored rows and accepted drop records; every drop record arrives after every stored row.
+MERGED_DEDUP_CTE = f"""combined AS (
+    SELECT {", ".join(FEED_COLUMNS)}, source_file, received_at, false AS from_drop, CAST(NULL AS BIGINT) AS drop_line_no
+    FROM sales_feed
+    UNION ALL
+    SELECT {", ".join(FEED_COLUMNS)}, file_name, CAST(NULL AS TIMESTAMP), true, line_no FROM drop_records
+), dedup AS (
+    SELECT * EXCLUDE (copy_rank) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY transaction_id
+            ORDER BY from_drop DESC, received_at DESC NULLS LAST, source_file DESC NULLS LAST,
+                     drop_line_no DESC NULLS LAST, {_MERGED_ORDER}
+        ) AS copy_rank
+        FROM combined
+    ) WHERE copy_rank = 1
+)"""
+
+MERGED_CLEAN_CTES = ",\n".join([DROP_RECORDS_CTE, MERGED_DEDUP_CTE, *AFTER_DEDUP_CTES])
+
+MERGE_FEED_DROP_SQL = f"WITH {MERGED_CLEAN_CTES}\nSELECT * FROM sales_clean"
