@@ -1,11 +1,12 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables.
 
 The folder holds ``sales_feed.parquet``, ``store_regions.parquet`` and
-``feed_lines.parquet``.  Cleaning-stage jobs build their plan straight from the
-feed.  Report and audit jobs read the warehouse, which is built once per
-session and input (cleaning job plus star schema, written under the session's
-checkpoint folder) and then shared, as reports share stored tables in
-production.
+``feed_lines.parquet``.  Jobs read the warehouse, which is built once per
+session and input (the cleaning job with its stored stages, plus the star
+schema, written under the session's checkpoint folder) and then shared, as
+reports share stored tables in production.  Jobs for a cleaning stage return
+that stage of the stored run; the refresh, star-schema and merge jobs rebuild
+into a fresh folder every time they run.
 """
 
 from __future__ import annotations
