@@ -109,3 +109,15 @@ def test_clean_columns(spark, built):
     assert cols[:3] == ["transaction_id", "order_id", "customer_id"]
     assert len(cols) == 41
     assert len(FEED_COLUMNS) == 36
+
+
+def test_merge_against_stored_dedup_equals_full_rebuild(spark, data_root, tmp_path):
+    from tillwright.plans.refresh import merge_feed_drop
+
+    folder = os.path.join(data_root, "sf0.001")
+    feed, regions, lines = jobs.feed(spark, folder), jobs.regions(spark, folder), jobs.feed_lines(spark, folder)
+    stored = jobs.warehouse(spark, folder).run.stages.dedup
+    full = merge_feed_drop(spark, feed, regions, lines, str(tmp_path / "full")).sales_clean
+    incremental = merge_feed_drop(spark, feed, regions, lines, str(tmp_path / "inc"), stored_dedup=stored).sales_clean
+    assert full.exceptAll(incremental).count() == 0 and incremental.exceptAll(full).count() == 0
+    assert full.count() == full.select("transaction_id").distinct().count()

@@ -110,6 +110,7 @@ def clean_stages(
     rules: Rules = DEFAULT_RULES,
     latest_first: Sequence[Column] | None = None,
     materialize: bool = False,
+    deduped: DataFrame | None = None,
 ) -> CleanStages:
     """Build the cleaning plan.
 
@@ -119,8 +120,12 @@ def clean_stages(
     lookup grows with the data (about one customer per seven lines), so it
     is left to a shuffle join, which adaptive execution may still turn into
     a broadcast when its measured size is small.
+
+    ``deduped`` supplies the one-row-per-transaction input directly, for
+    callers that maintain it incrementally; ``feed`` is then only counted
+    for the audit log.
     """
-    dedup = dedup_feed(feed, latest_first)
+    dedup = deduped if deduped is not None else dedup_feed(feed, latest_first)
     if materialize:
         dedup = materialized(dedup)
     products = product_lookup(dedup)
@@ -165,9 +170,10 @@ def run_clean_job(
     warehouse_dir: str,
     rules: Rules = DEFAULT_RULES,
     latest_first: Sequence[Column] | None = None,
+    deduped: DataFrame | None = None,
 ) -> CleanRun:
     """Rebuild sales_clean and data_quality_log under ``warehouse_dir``, replacing earlier versions."""
-    stages = clean_stages(feed, regions, rules, latest_first, materialize=True)
+    stages = clean_stages(feed, regions, rules, latest_first, materialize=True, deduped=deduped)
     write_table(stages.clean, f"{warehouse_dir}/sales_clean")
     clean = read_table(spark, f"{warehouse_dir}/sales_clean")
     counts = quality_counts(

@@ -379,6 +379,7 @@ def merge_feed_drop_job(spark: SparkSession, data_dir: str) -> DataFrame:
         regions(spark, data_dir),
         feed_lines(spark, data_dir),
         new_scratch_path(spark, "merged"),
+        stored_dedup=_stages(spark, data_dir).dedup,
     )
     return run.sales_clean
 
@@ -391,6 +392,7 @@ def refresh_after_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
         regions(spark, data_dir),
         feed_lines(spark, data_dir),
         new_scratch_path(spark, "merged"),
+        stored_dedup=_stages(spark, data_dir).dedup,
     )
 
 
