@@ -266,30 +266,37 @@ def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store dimension: most frequent name, country, region and city per store."""
     return _star(spark, data_dir).dim_store
 
 
 def dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: most frequent name, category and subcategory per product."""
     return _star(spark, data_dir).dim_product
 
 
 def dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension from each customer's latest transaction."""
     return _star(spark, data_dir).dim_customer
 
 
 def fact_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact as stored."""
     return _star(spark, data_dir).fact_sales
 
 
 def duplicate_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key values of the star tables that are NULL or repeated."""
     return quality.duplicate_key_report(_star(spark, data_dir).tables())
 
 
 def not_null_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every declared NOT NULL column."""
     return quality.not_null_violations(_star(spark, data_dir).tables())
 
 
 def orphan_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose foreign key matches no dimension row."""
     return quality.orphan_foreign_keys(_star(spark, data_dir).tables())
 
 
@@ -316,44 +323,53 @@ def publish_report_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, profit, margin, orders, customers, growth and YTD."""
     s = _star(spark, data_dir)
     return reports.monthly_kpis(s.fact_sales, s.dim_date)
 
 
 def category_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, margin, profit share and rank per category and subcategory."""
     s = _star(spark, data_dir)
     return reports.category_performance(s.fact_sales, s.dim_product)
 
 
 def product_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product volume, revenue, margin, discount, rating and profit ranks."""
     s = _star(spark, data_dir)
     return reports.product_performance(s.fact_sales, s.dim_product)
 
 
 def store_region_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store orders, revenue, margin, order value, delivery, rating and ranks."""
     s = _star(spark, data_dir)
     return reports.store_region_performance(s.fact_sales, s.dim_store)
 
 
 def discount_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, revenue, margin and loss-making share per discount percentage."""
     return reports.discount_impact(_star(spark, data_dir).fact_sales)
 
 
 def customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores and segment per buying customer."""
     s = _star(spark, data_dir)
     return reports.customer_rfm(s.fact_sales, s.dim_date, s.dim_customer)
 
 
 def return_cancel_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation, return and mismatch rates per category, country and region."""
     s = _star(spark, data_dir)
     return reports.return_cancel_rates(s.fact_sales, s.dim_product, s.dim_store)
 
 
 def payment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of transactions, revenue and average value per payment method and channel."""
     return reports.payment_mix(_star(spark, data_dir).fact_sales)
 
 
 def delivery_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery time, cancellation, return and rating per shipping method."""
     return reports.delivery_performance(_star(spark, data_dir).fact_sales)
 
 
@@ -402,83 +418,101 @@ def refresh_after_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_season_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """October baseline against the November-December promotion season, per year."""
     s = _star(spark, data_dir)
     return insights.promo_season_margin(s.fact_sales, s.dim_date)
 
 
 def channel_region_profit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, margin and rank by country, region and channel."""
     s = _star(spark, data_dir)
     return insights.channel_region_profit(s.fact_sales, s.dim_store)
 
 
 def repeat_buyer_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat and one-time buyers within each RFM segment."""
     s = _star(spark, data_dir)
     rfm = reports.customer_rfm(s.fact_sales, s.dim_date, s.dim_customer)
     return insights.repeat_buyer_mix(rfm, s.fact_sales)
 
 
 def delivery_rating_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of delivery days with rating, cancellation and return."""
     return insights.delivery_rating_correlation(_star(spark, data_dir).fact_sales)
 
 
 def leakage_by_cause_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and money changed by each financial repair rule."""
     return insights.leakage_by_cause(warehouse(spark, data_dir).run.stages.financial)
 
 
 def inventory_vs_discount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock level bands crossed with discount tiers."""
     return insights.inventory_vs_discount(_star(spark, data_dir).fact_sales)
 
 
 def margin_guardrail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions under the 16% margin floor per promotion code."""
     return insights.margin_guardrail(_star(spark, data_dir).fact_sales)
 
 
 def order_id_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far order ids disagree with customer-day orders."""
     return insights.order_id_audit(_star(spark, data_dir).fact_sales)
 
 
 def customer_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New or Returning label per transaction from order history."""
     return insights.customer_lifecycle(_star(spark, data_dir).fact_sales)
 
 
 def hourly_sales_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales by ISO weekday and hour of day."""
     s = _star(spark, data_dir)
     return insights.hourly_sales_profile(s.fact_sales, s.dim_date)
 
 
 def sales_rep_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales representatives ranked by revenue within their store."""
     return insights.sales_rep_performance(_star(spark, data_dir).fact_sales)
 
 
 def promotion_code_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and promotion code: volume, margin, discount and tier mismatches."""
     s = _star(spark, data_dir)
     return insights.promotion_code_performance(s.fact_sales, s.dim_date)
 
 
 def return_reason_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns by category and cleaned reason with revenue and share."""
     s = _star(spark, data_dir)
     return insights.return_reason_breakdown(s.fact_sales, s.dim_product)
 
 
 def basket_size_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders grouped by number of lines."""
     return insights.basket_size_profile(_star(spark, data_dir).fact_sales)
 
 
 def segment_demographics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by latest segment, age band and gender with buying value."""
     s = _star(spark, data_dir)
     return insights.segment_demographics(s.dim_customer, s.fact_sales)
 
 
 def payment_revenue_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment method's share of transactions and revenue."""
     return insights.payment_revenue_share(_star(spark, data_dir).fact_sales)
 
 
 def product_margin_volume_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by margin and by volume, overall and per category."""
     s = _star(spark, data_dir)
     return insights.product_margin_volume_rank(s.fact_sales, s.dim_product)
 
 
 def discount_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how units per transaction respond to the discount."""
     s = _star(spark, data_dir)
     return insights.discount_elasticity(s.fact_sales, s.dim_product)
 
@@ -488,19 +522,23 @@ def discount_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_active_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers and orders per month, with exact revenue."""
     s = _star(spark, data_dir)
     return approx.approx_monthly_active_customers(s.fact_sales, s.dim_date)
 
 
 def approx_delivery_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated delivery-day percentiles per shipping method."""
     return approx.approx_delivery_quantiles(_star(spark, data_dir).fact_sales)
 
 
 def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-selling products from a fixed-size heavy-hitter summary."""
     return approx.approx_top_products(_star(spark, data_dir).fact_sales)
 
 
 def order_customer_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers linked through shared order ids, grouped into components."""
     return graph.order_customer_components(_star(spark, data_dir).fact_sales)
 
 
@@ -510,10 +548,12 @@ def store_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_discount_targeting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount depth and margin per RFM segment."""
     s = _star(spark, data_dir)
     rfm = reports.customer_rfm(s.fact_sales, s.dim_date, s.dim_customer)
     return insights.rfm_discount_targeting(rfm, s.fact_sales)
 
 
 def order_value_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by value band with margin and discount depth."""
     return insights.order_value_bands(_star(spark, data_dir).fact_sales)
