@@ -128,3 +128,27 @@ def test_age_prefers_undated_candidate_on_tie(spark):
     ]
     ages = {r["customer_id"]: r["age"] for r in resolve_customer_age(feed_rows(spark, rows)).collect()}
     assert ages == {"A": Decimal("60.00")}
+
+
+def test_staging_fills_from_lookups_and_leaves_gaps(spark):
+    from tillwright.operators.cleaning import stage_typed_sales
+
+    rows = [
+        {"transaction_id": "1", "customer_id": "C1", "customer_name": "Ann", "product_id": "P1", "product_name": "Lamp",
+         "product_category": "home ", "store_id": "S1", "order_date": "2024-01-01", "order_time": "10:00:00",
+         "quantity": "1", "payment_method": "DebitCard", "order_status": " completed "},
+        {"transaction_id": "2", "customer_id": "C1", "customer_name": None, "product_id": "P1", "product_name": None,
+         "store_id": "S9", "order_date": "2024-01-02", "order_time": "11:00:00", "quantity": "2"},
+        {"transaction_id": "3", "customer_id": None, "customer_name": "Zed", "product_id": "P2", "product_name": None,
+         "product_category": "Toys", "store_id": "S1", "order_date": "2024-01-03", "order_time": "12:00:00"},
+    ]
+    dedup = feed_rows(spark, rows)
+    regions = spark.createDataFrame([("S1", "North")], "store_id string, region_clean string")
+    customers = resolve_customers(resolve_name_gender(dedup), resolve_customer_age(dedup))
+    staged = {r["transaction_id"]: r for r in stage_typed_sales(dedup, regions, product_lookup(dedup), customers).collect()}
+    assert staged["2"]["customer_name"] == "Ann" and staged["2"]["product_name"] == "Lamp"
+    assert staged["2"]["product_category"] == "Home" and staged["2"]["region"] is None
+    assert staged["3"]["product_name"] is None and staged["3"]["product_category"] is None
+    assert staged["3"]["customer_name"] is None
+    assert staged["1"]["payment_method"] == "Debit Card" and staged["1"]["order_status"] == "Completed"
+    assert staged["2"]["payment_method"] == "Unknown"
