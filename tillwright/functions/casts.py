@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 
 def _fail_unless(raw: Column, typed: Column, name: str, what: str) -> Column:
+    """``typed``, or a job failure when ``raw`` is set but does not parse.
+
+    The parsed value sits in the first condition, which Spark always
+    evaluates, so generated code computes it once and reuses it.
+    """
     message = F.concat(F.lit(f"{name}: not a valid {what}: '"), raw, F.lit("'"))
-    return F.when(raw.isNull(), typed).when(typed.isNull(), F.raise_error(message)).otherwise(typed)
+    return F.when(typed.isNull() & raw.isNotNull(), F.raise_error(message)).otherwise(typed)
 
 
 def strict_number(raw: Column, type_name: str, name: str) -> Column:
