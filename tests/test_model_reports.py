@@ -176,3 +176,15 @@ def test_fact_date_key(spark):
         df = df.withColumn(col, F.lit(None))
     keys = [r["date_key"] for r in fact_sales(df).collect()]
     assert keys == [20241129, None]
+
+
+def test_global_row_number_with_ties_and_nulls(spark):
+    # One hot value holds most rows, and some values are NULL; ties are broken by the id.
+    random.seed(5)
+    values = [(f"C{i:04d}", None if i % 17 == 0 else (7 if i % 3 else random.randint(0, 50))) for i in range(900)]
+    df = spark.createDataFrame(values, "customer_id string, v int").repartition(7)
+    order = [F.col("v").desc_nulls_first(), F.col("customer_id").asc()]
+    got = sorted(global_row_number(df, order, "rn").collect(), key=lambda r: r["rn"])
+    expected = sorted(values, key=lambda t: (t[1] is not None, -(t[1] or 0), t[0]))
+    assert [r["customer_id"] for r in got] == [t[0] for t in expected]
+    assert [r["rn"] for r in got] == list(range(1, 901))
