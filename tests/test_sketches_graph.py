@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwright.operators.approx import approx_delivery_quantiles, approx_monthly_active_customers, approx_top_products
-from tillwright.operators.graph import order_customer_components
+from tillwright.operators.graph import connected_components, order_customer_components
 from tillwright.operators.reports import monthly_kpis
 from tillwright.plans import jobs
 
@@ -128,3 +128,17 @@ def test_components_match_union_find(spark):
         for c in cs:
             expected[c] = (min(cs), len(cs), len(comp_orders))
     assert {c: (r["component_id"], r["component_size"], r["shared_order_ids"]) for c, r in out.items()} == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    rng = random.Random(5)
+    names = list(range(5000))
+    rng.shuffle(names)
+    edges = [(names[i], names[i + 1]) for i in range(4999)] + [(9000, 9000), (9002, 9001), (9001, 9002), (None, 3)]
+    out = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
+    assert {out.pop(9000), out.pop(9001), out.pop(9002)} == {9000, 9001}
+    assert set(out) == set(range(5000)) and set(out.values()) == {0}
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0

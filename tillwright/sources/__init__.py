@@ -10,6 +10,7 @@ from tillwright.sources.feed import (
     store_region_lookup,
 )
 from tillwright.sources.warehouse import (
+    Stages,
     materialized,
     new_scratch_path,
     read_table,
@@ -21,6 +22,7 @@ from tillwright.sources.warehouse import (
 __all__ = [
     "FEED_COLUMNS",
     "FEED_SCHEMA",
+    "Stages",
     "materialized",
     "load_feed_csv",
     "new_scratch_path",

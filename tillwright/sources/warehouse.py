@@ -57,6 +57,40 @@ def materialized(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Stages:
+    """Named intermediate tables of one run, in the shared scratch folder.
+
+    ``save`` writes a DataFrame as Parquet and reads it back, which cuts the
+    lineage as :func:`materialized` does.  Saving under a name again replaces
+    the older table once the new one is complete, so an iterative job keeps one
+    copy of its state.  ``drop`` removes tables no later step reads.  Only
+    folders this object wrote are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        path = new_scratch_path(self._spark, name)
+        df.write.parquet(path)
+        self.drop(name)
+        self._paths[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            path = self._paths.pop(name, None)
+            if path:
+                delete_folder(self._spark, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run wrote, on whichever file system holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 # Largest lookup, in rows, that is broadcast to every task; lookups here are a
 # few short columns, so this keeps a broadcast in the tens of megabytes.
 BROADCAST_MAX_ROWS = 200_000
