@@ -44,6 +44,7 @@ ORDERS = 32
 LABEL_BYTES = 8
 SHARED_BYTES = 4
 THRESHOLD_PCT = 75
+_LOOKING_BACK = 3
 _SKETCH = ORDERS * LABEL_BYTES
 _SCALES = np.random.default_rng(7).integers(0, 2**31, _SKETCH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -84,7 +85,11 @@ def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _neighbours(reach: int):
-    """Pairs each row with the last row of up to ``reach`` other components' runs just before it."""
+    """Pairs rows with the last row of up to ``reach`` other components' runs just before them.
+
+    Only the first rows of a run look back: a document outside a crowd needs
+    its nearest members on either side, not the whole run.
+    """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
@@ -102,6 +107,7 @@ def _neighbours(reach: int):
                 here = run - back >= 0
                 i, j = at[here], ends[(run - back)[here]]
                 close = (region[i] == region[j]) & (place[i] == place[j]) & (component[i] != component[j])
+                close &= i - ends[run[here]] <= _LOOKING_BACK
                 a, b = node[i[close]], node[j[close]]
                 if len(a):
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -195,7 +201,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
     )
 
-    pairs = stages.save("pairs-0", _candidates(groups.withColumn("component", c("node")), reach=2))
+    pairs = stages.save("pairs-0", _candidates(groups.withColumn("component", c("node")), reach=1))
     met = pairs.select(c("a").alias("node")).union(pairs.select("b")).distinct()
     active = stages.save("active", groups.join(met, "node", "left_semi"))
     wanted = active.select("node", c("source.doc_id").alias("id"), c("source.text_key").alias("key"))
