@@ -19,6 +19,7 @@ for; repeated items count once; an item of five to seven words is one window.
 from __future__ import annotations
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -48,7 +49,7 @@ UNITS = frozenset(
 _NUMBER, _UNIT, _NAME = (np.uint64(16 * i) for i in (1, 2, 3))
 _IS_NUMBER, _IS_UNIT, _IS_CAPITAL, _ENDS = (np.uint64(1 << i) for i in range(4))
 _DIGIT = re.compile(r"\d")
-_EDGES = ".,;:!?\"'()[]{}«»“”‘’¿¡"
+_EDGES = string.punctuation + "«»“”‘’¿¡…"
 
 
 class _Lexicon(dict):
@@ -58,7 +59,7 @@ class _Lexicon(dict):
         bare = word.strip(_EDGES)
         lower = bare.lower()
         code = xxhash.xxh3_64_intdigest(lower.encode()) & ~15
-        code |= bool(_DIGIT.search(bare)) | (lower in UNITS) << 1 | bare[:1].isupper() << 2 | (word[-1] in ".!?:") << 3
+        code |= bool(_DIGIT.search(bare)) | (lower in UNITS) << 1 | (bare[:1].isupper() and not bare.isupper()) << 2 | (word[-1] in ".!?:") << 3
         if len(self) > 500_000:
             self.clear()
         self[word] = code
@@ -66,7 +67,7 @@ class _Lexicon(dict):
 
 
 def _template(tokens: list[str], lexicon: _Lexicon) -> np.ndarray:
-    """Hash of each word, or the code of its placeholder.  A capital counts as a name unless it opens a sentence."""
+    """Hash of each word, or the code of its placeholder.  A capital counts as a name unless it opens a sentence or all letters are capitals."""
     codes = np.fromiter(map(lexicon.__getitem__, tokens), np.uint64, len(tokens))
     before = np.concatenate([[_ENDS], codes[:-1]])[: len(codes)]
     number = codes & _IS_NUMBER > 0

@@ -31,6 +31,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType
 
 from tillwright.llm.words import shingles
 from tillwright.operators.graph import connected_components
@@ -129,7 +130,7 @@ def _candidates(active: DataFrame, reach: int) -> DataFrame:
     return ordered.mapInPandas(_neighbours(reach), "a bigint, b bigint").distinct()
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _agreement(x: pd.Series, y: pd.Series) -> pd.Series:
     """Share of equal bytes of two sketches."""
     if len(x) == 0:
@@ -143,7 +144,7 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": batch["node"], "shingles": [shingles(text).tobytes() for text in batch["text"]]})
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _linked(x: pd.Series, y: pd.Series) -> pd.Series:
     """Whether two full shingle sets overlap enough."""
     out = []
@@ -241,7 +242,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component, its columns unchanged; a repeated row stays once."""
     kept = near_duplicates(docs).where("kept").select(c("doc_id").alias("_id"), c("text_key").alias("_key")).distinct()
-    same = c("doc_id").eqNullSafe(c("_id")) & F.xxhash64("text").eqNullSafe(c("_key"))
+    same = docs["doc_id"].eqNullSafe(kept["_id"]) & F.xxhash64(docs["text"]).eqNullSafe(kept["_key"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 

@@ -24,6 +24,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillwright.llm.words import words
 from tillwright.sources.warehouse import Stages
@@ -69,7 +70,7 @@ def _spanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["span", "doc", "start", "end", "again"])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, cuts: pd.Series) -> pd.Series:
     """Each text without its listed spans.  A span that is not at its place belongs to another row of the same id."""
     out = []
