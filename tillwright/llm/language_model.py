@@ -21,6 +21,7 @@ repeated rows are counted and scored each; an empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -38,6 +39,9 @@ ORDER = 2
 MASS = 50.0
 BLOCK_CHARS = 16_000_000
 _END = b"\n"  # no word contains a line end
+# Words keep all bits of their hash.  Longer n-grams keep 52, which travel in fewer bytes; at a
+# trillion distinct n-grams, one lookup in five thousand would find another's count.
+_WHOLE, _SHORTENED = np.uint64(2**64 - 1), np.uint64(2**64 - 2**12)
 _PART = "range int, block int, size int, grams binary, counts binary"
 
 
@@ -59,7 +63,8 @@ def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 def _grams(tokens: np.ndarray, begins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each token, and whether it lies within one text."""
     place = np.arange(len(tokens)) - np.repeat(begins[:-1], np.diff(begins))
-    grams = np.concatenate([np.zeros(min(size - 1, len(tokens)), np.uint64), windows(tokens, size)])
+    runs = windows(tokens, size) & (_WHOLE if size == 1 else _SHORTENED)
+    grams = np.concatenate([np.zeros(min(size - 1, len(tokens)), np.uint64), runs])
     return grams, place >= size - 1
 
 
@@ -93,6 +98,16 @@ def _totals(part: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
     return grams, found, total, which
 
 
+def _word_requests(ranges: int):
+    """The words of whatever documents come together, for counts that no block waits for."""
+    request = _requests(range(1, 2), ranges)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from (request(batch) for batch in batches if len(batch))
+
+    return count
+
+
 def _answers(part: pd.DataFrame) -> pd.DataFrame:
     """The total count of every n-gram that occurred in training, for each block that asked."""
     grams, _, total, which = _totals(part)
@@ -177,7 +192,7 @@ def scored_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     placed = docs.select(
         "doc_id", "text", "trained", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     )
-    words_only = placed.groupBy("block").applyInPandas(_requests(range(1, 2), blocks), _PART)
+    words_only = placed.mapInPandas(_word_requests(blocks), _PART)
     sums = words_only.groupBy("range").applyInPandas(_sums, "tokens bigint, distinct bigint")
     total = sums.agg(F.sum("tokens"), F.sum("distinct")).first()
     tokens, distinct = total[0] or 0, total[1] or 0
