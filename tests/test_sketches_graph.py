@@ -19,9 +19,9 @@ def star(spark, data_root):
     return jobs.warehouse(spark, os.path.join(data_root, "sf0.001")).star
 
 
-def test_monthly_distinct_estimates_within_five_percent(spark, data_root):
-    # The sketch's bound is statistical; the sf0.01 sample has months of 100+ customers.
-    star = jobs.warehouse(spark, os.path.join(data_root, "sf0.01")).star
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01"])
+def test_monthly_distinct_estimates_within_five_percent(spark, data_root, sample):
+    star = jobs.warehouse(spark, os.path.join(data_root, sample)).star
     exact = {r["month_start"]: r for r in monthly_kpis(star.fact_sales, star.dim_date).collect()}
     approx = approx_monthly_active_customers(star.fact_sales, star.dim_date).collect()
     assert len(approx) == len(exact)

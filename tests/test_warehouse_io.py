@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -31,3 +32,14 @@ def test_fact_written_by_year_round_trips(spark, tmp_path):
     assert years == ["order_year=2022", "order_year=2023", "order_year=2024", "order_year=__HIVE_DEFAULT_PARTITION__"]
     back = read_table(spark, path).drop("order_year")
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
+
+
+def test_fact_files_are_in_date_order(spark, tmp_path):
+    rows = [(f"T{i:04d}", 20220101 + (i % 4) * 10000 + i * 7 % 28, f"S{i % 3}", f"P{i % 5}") for i in range(800)]
+    fact = spark.createDataFrame(rows, "transaction_id string, date_key int, store_id string, product_id string")
+    version = write_fact(fact, str(tmp_path / "fact"))
+    for folder, _, names in os.walk(version):
+        for name in names:
+            if name.endswith(".parquet"):
+                days = pq.ParquetFile(os.path.join(folder, name)).read(columns=["date_key"])["date_key"].to_pylist()
+                assert days == sorted(days)

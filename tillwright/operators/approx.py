@@ -27,20 +27,18 @@ c = F.col
 run_in_workers(__name__)
 
 
-def approx_monthly_active_customers(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_customers(fact: DataFrame, dim_date: DataFrame, size: int = 14) -> DataFrame:
     """Exact net revenue and estimated distinct customers and customer-day orders per month.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch;
-    at the default of 1% (2^14 registers, a fixed 13 KB per month) an error
-    above 5% is a five-sigma event once a month has more than a few dozen
-    customers.  On months with only a handful, one register collision can
-    already exceed 5%.
+    The sketches have 2 to the power ``size`` registers.  They list values as
+    they are while these are few, so small months are exact; beyond that the
+    default has a standard error below 1%.
     """
     net = fact.where(c("is_net_revenue")).join(dim_date.select("date_key", "month_start"), "date_key", "inner")
     return net.groupBy("month_start").agg(
         money(F.sum("sales_amount")).alias("net_revenue"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_active_customers"),
-        F.approx_count_distinct(_order_key(), rsd).cast("double").alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", size)).cast("double").alias("approx_active_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_order_key(), size)).cast("double").alias("approx_orders"),
     )
 
 

@@ -458,12 +458,14 @@ def return_reason_breakdown(fact: DataFrame, dim_product: DataFrame) -> DataFram
         .groupBy("product_category", "return_reason")
         .agg(F.sum("n").cast("bigint").alias("returns"), F.sum("rev").alias("_revenue"))
     )
-    return grouped.select(
+    # Free-text reasons grow with the data, so a category's total is summed apart and joined back.
+    totals = grouped.groupBy(c("product_category").alias("_category")).agg(F.sum("returns").alias("_returns"))
+    return grouped.join(totals, c("product_category").eqNullSafe(c("_category"))).select(
         "product_category",
         "return_reason",
         "returns",
         money("_revenue").alias("returned_revenue"),
-        pct("returns", F.sum("returns").over(Window.partitionBy("product_category"))).alias("share_of_category_pct"),
+        pct("returns", "_returns").alias("share_of_category_pct"),
     )
 
 
@@ -532,10 +534,10 @@ def order_id_audit(fact: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("customer_id").alias("custs"),
-            F.count_distinct("date_key").alias("days"),
+            F.coalesce(F.min("customer_id") != F.max("customer_id"), F.lit(False)).alias("custs"),
+            F.coalesce(F.min("date_key") != F.max("date_key"), F.lit(False)).alias("days"),
         )
-        .withColumn("spanning", (c("custs") > 1) | (c("days") > 1))
+        .withColumn("spanning", c("custs") | c("days"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("order_ids"),
             F.count_if(c("spanning")).cast("bigint").alias("spanning_order_ids"),

@@ -265,6 +265,11 @@ def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_star_schema(spark, clean, new_scratch_path(spark, "star"))
 
 
+def dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension: one row per day of every year that has orders."""
+    return _star(spark, data_dir).dim_date
+
+
 def dim_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dimension: most frequent name, country, region and city per store."""
     return _star(spark, data_dir).dim_store

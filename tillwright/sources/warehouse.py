@@ -164,14 +164,15 @@ def write_fact(fact: DataFrame, path: str, year_column: str = "order_year") -> s
 
     Partitioning by year lets date filters skip whole folders.  Rows are
     range-partitioned on (date_key, transaction_id), so each task writes a
-    contiguous slice of days and no single day or year lands in one task;
-    sorting by date key and store inside each file keeps Parquet min/max
+    contiguous slice of days and no single day or year lands in one task.  The
+    order starts with the year, or the writer would sort by it anew and lose
+    the rest; sorting by date key and store inside each file keeps Parquet min/max
     statistics tight, so key and date filters skip row groups as an index
     would.
     """
     laid_out = (
         fact.withColumn(year_column, F.floor(F.col("date_key") / 10000).cast("int"))
         .repartitionByRange("date_key", "transaction_id")
-        .sortWithinPartitions("date_key", "store_id", "product_id")
+        .sortWithinPartitions(year_column, "date_key", "store_id", "product_id")
     )
     return write_table(laid_out, path, partition_by=[year_column])
