@@ -7,10 +7,11 @@ Each distinct shingle set gets a sketch of 256 one-byte minima.  Cut into 32
 labels of 8 bytes, the sketch gives 32 sorted orders.  In each order a set is
 compared with the sets before it that share the longest label prefix, four
 bytes at least: how deep that is follows from how crowded the region is.
-Candidates pass a sketch estimate, then the full sets decide.  Linked sets are
-joined into components, and the search repeats with neighbours of *other*
-components only, until a round finds no link.  So a crowd of thousands of near
-copies costs a few pairs for each member, never all pairs.
+Candidates pass a sketch estimate, from the second round on first on a quarter
+of its bytes, then the full sets decide.  Linked sets are joined into
+components, and the search repeats with neighbours of *other* components only,
+until a round finds no link.  So a crowd of thousands of near copies costs a few
+pairs for each member, never all pairs.
 
 The sketches decide which pairs are looked at.  A pair at exactly 75% shares a
 four-byte prefix in at least one order with a probability above 99.999%; links
@@ -44,6 +45,7 @@ c = F.col
 ORDERS = 32
 LABEL_BYTES = 8
 SHARED_BYTES = 4
+GLANCE_BYTES = 64
 THRESHOLD_PCT = 75
 _LOOKING_BACK = 3
 _SKETCH = ORDERS * LABEL_BYTES
@@ -70,27 +72,48 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["doc_id", "text_key"]], out], axis=1)
 
 
-def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each sorted order; labels are signed so that Spark sorts them as their bytes do."""
-    for batch in batches:
-        if len(batch):
-            labels = np.frombuffer(b"".join(batch["sketch"]), ">u8").astype(np.uint64) ^ np.uint64(1 << 63)
-            yield pd.DataFrame(
-                {
-                    "place": np.tile(np.arange(ORDERS, dtype=np.int32), len(batch)),
-                    "label": labels.view(np.int64),
-                    "node": np.repeat(batch["node"].to_numpy(), ORDERS),
-                    "component": np.repeat(batch["component"].to_numpy(), ORDERS),
-                }
-            )
-
-
-def _neighbours(reach: int):
+def _fewest_equal(count: int, errors: int) -> float:
+    """Equal bytes among ``count`` that two sets at the threshold have, less so many standard errors."""
+    share = THRESHOLD_PCT / 100
+    return count * (share + (1 - share) / 256) - errors * (count * share * (1 - share)) ** 0.5
+
+
+def _labelled(glance: int):
+    """A row for each sorted order, with ``glance`` bytes of the sketch.
+
+    Labels are signed so that Spark sorts them as their bytes do.
+    """
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                sketches = b"".join(batch["sketch"])
+                labels = np.frombuffer(sketches, ">u8").astype(np.uint64) ^ np.uint64(1 << 63)
+                # Spread over the sketch, so that few of them belong to the label that brought two rows together.
+                spread = np.frombuffer(sketches, np.uint8).reshape(len(batch), LABEL_BYTES * ORDERS)[:, :: _SKETCH // (glance or 1)]
+                seen = pd.Series([row.tobytes()[:glance] for row in spread])
+                yield pd.DataFrame(
+                    {
+                        "place": np.tile(np.arange(ORDERS, dtype=np.int32), len(batch)),
+                        "label": labels.view(np.int64),
+                        "node": np.repeat(batch["node"].to_numpy(), ORDERS),
+                        "component": np.repeat(batch["component"].to_numpy(), ORDERS),
+                        "seen": np.repeat(seen.to_numpy(), ORDERS),
+                    }
+                )
+
+    return label
+
+
+def _neighbours(reach: int, glance: int):
     """Pairs rows with the last row of up to ``reach`` other components' runs just before them.
 
     Only the first rows of a run look back: a document outside a crowd needs
-    its nearest members on either side, not the whole run.
+    its nearest members on either side, not the whole run.  Pairs whose
+    ``glance`` bytes differ too much for a link are left out here, before any
+    join.
     """
+    fewest = _fewest_equal(glance, errors=4)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
@@ -101,6 +124,7 @@ def _neighbours(reach: int):
             component, node = rows["component"].to_numpy(), rows["node"].to_numpy()
             region = rows["label"].to_numpy() >> (8 * (LABEL_BYTES - SHARED_BYTES))
             place = rows["place"].to_numpy()
+            seen = np.frombuffer(b"".join(rows["seen"]), np.uint8).reshape(len(rows), glance)
             ends = np.flatnonzero(component[1:] != component[:-1])
             at = np.arange(len(rows) - len(batch), len(rows))
             run = np.searchsorted(ends, at) - 1
@@ -109,7 +133,9 @@ def _neighbours(reach: int):
                 i, j = at[here], ends[(run - back)[here]]
                 close = (region[i] == region[j]) & (place[i] == place[j]) & (component[i] != component[j])
                 close &= i - ends[run[here]] <= _LOOKING_BACK
-                a, b = node[i[close]], node[j[close]]
+                i, j = i[close], j[close]
+                alike = (seen[i] == seen[j]).sum(axis=1) >= fewest
+                a, b = node[i[alike]], node[j[alike]]
                 if len(a):
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
             tail = rows.iloc[np.append(ends[-reach:], len(rows) - 1)]
@@ -117,17 +143,17 @@ def _neighbours(reach: int):
     return search
 
 
-def _candidates(active: DataFrame, reach: int) -> DataFrame:
+def _candidates(active: DataFrame, reach: int, glance: int) -> DataFrame:
     """Distinct pairs of sets that stand close in some order and are in different components.
 
     Ranges are cut by order, label and node, so a crowded region spreads over
     many tasks.  Two neighbours on either side of a cut meet in other orders.
     """
     placed = active.select("node", "component", "sketch").mapInPandas(
-        _labelled, "place int, label bigint, node bigint, component bigint"
+        _labelled(glance), "place int, label bigint, node bigint, component bigint, seen binary"
     )
     ordered = placed.repartitionByRange("place", "label", "node").sortWithinPartitions("place", "label", "node")
-    return ordered.mapInPandas(_neighbours(reach), "a bigint, b bigint").distinct()
+    return ordered.mapInPandas(_neighbours(reach, glance), "a bigint, b bigint").distinct()
 
 
 @F.pandas_udf(DoubleType())
@@ -157,8 +183,7 @@ def _linked(x: pd.Series, y: pd.Series) -> pd.Series:
 
 def _confirmed(pairs: DataFrame, active: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are linked; the estimate drops only those five standard errors below the threshold."""
-    share = THRESHOLD_PCT / 100
-    least = share + (1 - share) / 256 - 5 * (share * (1 - share) / _SKETCH) ** 0.5
+    least = _fewest_equal(_SKETCH, errors=5) / _SKETCH
     one = active.select(c("node").alias("a"), c("n_shingles").alias("n_a"), c("sketch").alias("sketch_a"))
     two = active.select(c("node").alias("b"), c("n_shingles").alias("n_b"), c("sketch").alias("sketch_b"))
     likely = (
@@ -202,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
     )
 
-    pairs = stages.save("pairs-0", _candidates(groups.withColumn("component", c("node")), reach=1))
+    pairs = stages.save("pairs-0", _candidates(groups.withColumn("component", c("node")), reach=1, glance=0))
     met = pairs.select(c("a").alias("node")).union(pairs.select("b")).distinct()
     active = stages.save("active", groups.join(met, "node", "left_semi"))
     wanted = active.select("node", c("source.doc_id").alias("id"), c("source.text_key").alias("key"))
@@ -222,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
         labels = stages.save("labels", connected_components(links))
         placed = active.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = stages.save(f"pairs-{turn}", _candidates(placed, reach=8).join(tried, ["a", "b"], "left_anti"))
+        pairs = stages.save(f"pairs-{turn}", _candidates(placed, reach=8, glance=GLANCE_BYTES).join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
 
     members = groups.select("digest", "node", "first_id")
