@@ -201,6 +201,22 @@ def _confirmed(pairs: DataFrame, active: DataFrame, sets: DataFrame) -> DataFram
     )
 
 
+def _merged(active: DataFrame, found: DataFrame, homes: DataFrame | None) -> DataFrame:
+    """The component of every active node after the links of one round.
+
+    Later links join whole components, so only they are contracted anew, each
+    end named by its component.
+    """
+    if homes is None:
+        homes = active.select("node", c("node").alias("component"))
+    else:
+        for end in ("a", "b"):
+            home = homes.select(c("node").alias(end), c("component").alias("home"))
+            found = found.join(home, end).withColumn(end, c("home")).drop("home")
+    merged = connected_components(found).select(c("node").alias("component"), c("component").alias("larger"))
+    return homes.join(merged, "component", "left").select("node", F.coalesce("larger", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: its component and whether it is the one to keep.
 
@@ -239,23 +255,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["node"]),
     )
 
-    tried, links, labels = pairs, None, None
+    tried, homes = pairs, None
     for turn in range(1, 1 << 30):
         found = stages.save(f"links-{turn}", _confirmed(pairs, active, sets))
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        labels = stages.save("labels", connected_components(links))
-        placed = active.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        homes = stages.save("homes", _merged(active, found, homes))
+        placed = active.join(homes, "node")
         pairs = stages.save(f"pairs-{turn}", _candidates(placed, reach=8, glance=GLANCE_BYTES).join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
 
     members = groups.select("digest", "node", "first_id")
-    if labels is not None:
-        members = members.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    if homes is not None:
+        members = members.join(homes, "node", "left").withColumn("node", F.coalesce("component", "node"))
     names = members.groupBy("node").agg(F.min("first_id").alias("component_id"))
     named = stages.save("named", members.join(names, "node").select("digest", "component_id"))
-    stages.drop("groups", "active", "sets", "labels", *(f"{kind}-{i}" for kind in ("pairs", "links") for i in range(turn + 1)))
+    stages.drop("groups", "active", "sets", "homes", *(f"{kind}-{i}" for kind in ("pairs", "links") for i in range(turn + 1)))
     component = F.when(c("digest").isNull(), c("doc_id")).otherwise(c("component_id"))
     return (
         rows.drop("sketch")
