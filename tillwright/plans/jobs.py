@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators import approx, cleaning, financial, graph, insights, quality, reports
+from tillwright.operators import approx, cleaning, financial, graph, insights, purchasing, quality, reports
 from tillwright.plans.clean import CleanRun, run_clean_job
 from tillwright.plans.refresh import (
     publish_report_views,
@@ -417,11 +417,32 @@ def refresh_after_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
 # ---------------------------------------------------------------------------
 # Analyses.
 
 
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first purchase, and who returns in each later month."""
+    s = _star(spark, data_dir)
+    return purchasing.cohort_retention(s.fact_sales, s.dim_date)
+
+
+def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together, with support, confidence and lift."""
+    return purchasing.product_affinity(_star(spark, data_dir).fact_sales)
+
+
+def markdown_by_sales_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deep discounts and their margin from the slowest to the fastest products."""
+    s = _star(spark, data_dir)
+    return purchasing.markdown_by_sales_speed(s.fact_sales, s.dim_date)
+
+
+def month_end_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as known at its end, and how later copies changed it."""
+    return purchasing.month_end_restatement(feed(spark, data_dir))
+
+
 def promo_season_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """October baseline against the November-December promotion season, per year."""
     s = _star(spark, data_dir)
