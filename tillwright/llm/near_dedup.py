@@ -7,8 +7,8 @@ Each distinct shingle set gets a sketch of 256 one-byte minima.  Cut into 32
 labels of 8 bytes, the sketch gives 32 sorted orders.  In each order a set is
 compared with the sets before it that share the longest label prefix, four
 bytes at least: how deep that is follows from how crowded the region is.
-Candidates pass a sketch estimate, from the second round on first on a quarter
-of its bytes, then the full sets decide.  Linked sets are joined into
+Candidates pass a sketch estimate, from the second round on first on half of its
+bytes, then the full sets decide.  Linked sets are joined into
 components, and the search repeats with neighbours of *other* components only,
 until a round finds no link.  So a crowd of thousands of near copies costs a few
 pairs for each member, never all pairs.
@@ -45,7 +45,7 @@ c = F.col
 ORDERS = 32
 LABEL_BYTES = 8
 SHARED_BYTES = 4
-GLANCE_BYTES = 64
+GLANCE_BYTES = 128
 THRESHOLD_PCT = 75
 _LOOKING_BACK = 3
 _SKETCH = ORDERS * LABEL_BYTES
@@ -98,6 +98,7 @@ def _labelled(glance: int):
                         "label": labels.view(np.int64),
                         "node": np.repeat(batch["node"].to_numpy(), ORDERS),
                         "component": np.repeat(batch["component"].to_numpy(), ORDERS),
+                        "n_shingles": np.repeat(batch["n_shingles"].to_numpy(), ORDERS),
                         "seen": np.repeat(seen.to_numpy(), ORDERS),
                     }
                 )
@@ -109,9 +110,9 @@ def _neighbours(reach: int, glance: int):
     """Pairs rows with the last row of up to ``reach`` other components' runs just before them.
 
     Only the first rows of a run look back: a document outside a crowd needs
-    its nearest members on either side, not the whole run.  Pairs whose
-    ``glance`` bytes differ too much for a link are left out here, before any
-    join.
+    its nearest members on either side, not the whole run.  Pairs whose set
+    sizes or ``glance`` bytes differ too much for a link are left out here,
+    before any join.
     """
     fewest = _fewest_equal(glance, errors=4)
 
@@ -124,6 +125,7 @@ def _neighbours(reach: int, glance: int):
             component, node = rows["component"].to_numpy(), rows["node"].to_numpy()
             region = rows["label"].to_numpy() >> (8 * (LABEL_BYTES - SHARED_BYTES))
             place = rows["place"].to_numpy()
+            size = rows["n_shingles"].to_numpy()
             seen = np.frombuffer(b"".join(rows["seen"]), np.uint8).reshape(len(rows), glance)
             ends = np.flatnonzero(component[1:] != component[:-1])
             at = np.arange(len(rows) - len(batch), len(rows))
@@ -133,6 +135,7 @@ def _neighbours(reach: int, glance: int):
                 i, j = at[here], ends[(run - back)[here]]
                 close = (region[i] == region[j]) & (place[i] == place[j]) & (component[i] != component[j])
                 close &= i - ends[run[here]] <= _LOOKING_BACK
+                close &= 100 * np.minimum(size[i], size[j]) >= THRESHOLD_PCT * np.maximum(size[i], size[j])
                 i, j = i[close], j[close]
                 alike = (seen[i] == seen[j]).sum(axis=1) >= fewest
                 a, b = node[i[alike]], node[j[alike]]
@@ -149,8 +152,8 @@ def _candidates(active: DataFrame, reach: int, glance: int) -> DataFrame:
     Ranges are cut by order, label and node, so a crowded region spreads over
     many tasks.  Two neighbours on either side of a cut meet in other orders.
     """
-    placed = active.select("node", "component", "sketch").mapInPandas(
-        _labelled(glance), "place int, label bigint, node bigint, component bigint, seen binary"
+    placed = active.select("node", "component", "n_shingles", "sketch").mapInPandas(
+        _labelled(glance), "place int, label bigint, node bigint, component bigint, n_shingles bigint, seen binary"
     )
     ordered = placed.repartitionByRange("place", "label", "node").sortWithinPartitions("place", "label", "node")
     return ordered.mapInPandas(_neighbours(reach, glance), "a bigint, b bigint").distinct()
@@ -184,12 +187,11 @@ def _linked(x: pd.Series, y: pd.Series) -> pd.Series:
 def _confirmed(pairs: DataFrame, active: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are linked; the estimate drops only those five standard errors below the threshold."""
     least = _fewest_equal(_SKETCH, errors=5) / _SKETCH
-    one = active.select(c("node").alias("a"), c("n_shingles").alias("n_a"), c("sketch").alias("sketch_a"))
-    two = active.select(c("node").alias("b"), c("n_shingles").alias("n_b"), c("sketch").alias("sketch_b"))
+    one = active.select(c("node").alias("a"), c("sketch").alias("sketch_a"))
+    two = active.select(c("node").alias("b"), c("sketch").alias("sketch_b"))
     likely = (
         pairs.join(one, "a")
         .join(two, "b")
-        .where(100 * F.least("n_a", "n_b") >= THRESHOLD_PCT * F.greatest("n_a", "n_b"))
         .where(_agreement("sketch_a", "sketch_b") >= least)
         .select("a", "b")
     )
