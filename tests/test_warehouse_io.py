@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tillwright.sources.warehouse import read_table, write_fact, write_table
+from tillwright.sources.warehouse import current_version, read_table, write_fact, write_table
 
 
 def test_rewrite_replaces_and_failed_write_keeps_previous(spark, tmp_path):
@@ -43,3 +43,13 @@ def test_fact_files_are_in_date_order(spark, tmp_path):
             if name.endswith(".parquet"):
                 days = pq.ParquetFile(os.path.join(folder, name)).read(columns=["date_key"])["date_key"].to_pylist()
                 assert days == sorted(days)
+
+
+def test_versions_switch_in_order(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, path)
+    for n in range(1, 12):
+        version = write_table(spark.range(n, n + 1), path)
+    assert current_version(spark, path) == version
+    assert [r[0] for r in read_table(spark, path).collect()] == [11]

@@ -1,14 +1,13 @@
 """Writing and reading warehouse tables, and the job's shared scratch folder.
 
 Tables are replaced in full on every write, so a rerun is idempotent.  Each
-write goes to a fresh folder and a small pointer file names the current one; a
-run stopped half-way leaves the previous version readable and the next run
-simply writes a new folder.
+write goes to a fresh folder, and the name of a small file makes it the current
+one; a run stopped half-way leaves the previous version readable and the next
+run simply writes a new folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,8 +86,8 @@ class Stages:
 
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run wrote, on whichever file system holds it."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    target, files = _hadoop(spark, path)
+    files.delete(target, True)
 
 
 # Largest lookup, in rows, that is broadcast to every task; lookups here are a
@@ -106,52 +105,49 @@ def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def _is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the file system that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _pointer(path: str) -> str:
-    return os.path.join(_local(path), "_CURRENT")
+def _switches(spark: SparkSession, path: str) -> dict[int, str]:
+    """The version folder named by each switch of the table at ``path``."""
+    folder, files = _hadoop(spark, f"{path}/_versions")
+    if not files.exists(folder):
+        return {}
+    names = [status.getPath().getName().split("=", 1) for status in files.listStatus(folder)]
+    return {int(number): version for number, version in names}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` with ``df``.
 
-    Rows are written to a new version folder under ``path``; once the write
-    has succeeded a pointer file is switched to it.  Readers therefore see
-    either the old or the new table, never a half-written one.  Returns the
-    version folder written.
+    Rows are written to a new version folder under ``path``.  Once the write
+    has succeeded, one empty file named after the version is created, with a
+    number above all others, and the highest number is the current version.
+    Creating a file is atomic on every file system and object store, so readers
+    see the old or the new table, never half of one, and nothing is deleted to
+    make the switch.  Returns the version folder written.
     """
-    version = os.path.join(path, f"v-{uuid.uuid4().hex}")
+    spark = df.sparkSession
+    name = f"v-{uuid.uuid4().hex}"
+    version = f"{path}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    if _is_local_path(path):
-        os.makedirs(_local(path), exist_ok=True)
-        tmp = _pointer(path) + ".tmp"
-        with open(tmp, "w") as fh:
-            fh.write(os.path.basename(version))
-        os.replace(tmp, _pointer(path))
-    else:
-        spark = df.sparkSession
-        spark.createDataFrame([(os.path.basename(version),)], "version string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(os.path.join(path, "_CURRENT"))
+    switch, files = _hadoop(spark, f"{path}/_versions/{max(_switches(spark, path), default=0) + 1:012d}={name}")
+    files.create(switch, False).close()
     return version
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The version folder the table at ``path`` currently points to."""
-    if _is_local_path(path):
-        with open(_pointer(path)) as fh:
-            return os.path.join(path, fh.read().strip())
-    name = spark.read.text(os.path.join(path, "_CURRENT")).first()[0]
-    return os.path.join(path, name.strip())
+    switches = _switches(spark, path)
+    if not switches:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return f"{path}/{switches[max(switches)]}"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
