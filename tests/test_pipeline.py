@@ -121,3 +121,23 @@ def test_merge_against_stored_dedup_equals_full_rebuild(spark, data_root, tmp_pa
     incremental = merge_feed_drop(spark, feed, regions, lines, str(tmp_path / "inc"), stored_dedup=stored).sales_clean
     assert full.exceptAll(incremental).count() == 0 and incremental.exceptAll(full).count() == 0
     assert full.count() == full.select("transaction_id").distinct().count()
+
+
+def test_views_follow_a_rebuild_and_no_stage_is_left(spark, small_dir, tmp_path):
+    from tillwright.plans.refresh import refresh_warehouse
+    from tillwright.plans.star import read_star
+    from tillwright.plans.views import REPORT_VIEWS
+    from tillwright.sources.warehouse import scratch_dir
+
+    root, scratch = str(tmp_path / "w"), scratch_dir(spark).removeprefix("file:")
+    feed, regions = jobs.feed(spark, small_dir), jobs.regions(spark, small_dir)
+    before = set(os.listdir(scratch))
+    refresh_warehouse(spark, feed.where("order_date < '2023-01-01'"), regions, root).collect()
+    assert spark.table("v_monthly_kpis").count() == 12
+    refresh_warehouse(spark, feed, regions, root).collect()
+    assert spark.table("v_monthly_kpis").count() == 48
+    star = read_star(spark, root)
+    for name, report in REPORT_VIEWS.items():
+        assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, report(star).collect())), name
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(scratch)) - before}
+    assert left <= {"numbered"}

@@ -62,7 +62,8 @@ def product_lookup(dedup: DataFrame) -> DataFrame:
 
     Among a product's rows with a name, the smallest (name, category,
     subcategory) in binary order wins, NULL last; category and subcategory are
-    trimmed and word-cased.  Products never named do not appear.
+    trimmed and word-cased.  Products never named do not appear.  Repeats go
+    first, by hash: the smallest struct of strings needs sorted input.
     """
     best = F.min(
         F.struct(
@@ -75,6 +76,8 @@ def product_lookup(dedup: DataFrame) -> DataFrame:
     )
     return (
         dedup.where(F.col("product_name").isNotNull())
+        .select("product_id", "product_name", "product_category", "product_subcategory")
+        .distinct()
         .groupBy("product_id")
         .agg(best.alias("best"))
         .select(
@@ -91,8 +94,10 @@ def resolve_name_gender(dedup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
     The name is the greatest non-NULL name in binary order, else the unknown
     label; the gender is the greatest recognised gender, else ``Unknown``.
+    Repeats go first, by hash: the greatest string needs sorted input.
     """
-    return dedup.groupBy("customer_id").agg(
+    recorded = dedup.select("customer_id", "customer_name", "customer_gender").distinct()
+    return recorded.groupBy("customer_id").agg(
         F.coalesce(F.max("customer_name"), F.lit(rules.unknown_customer_name)).alias("customer_name"),
         F.coalesce(F.max(map_gender("customer_gender", rules)), F.lit(rules.unknown_gender)).alias(
             "customer_gender"

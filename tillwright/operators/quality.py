@@ -347,12 +347,16 @@ def check_not_null(df: DataFrame, cols: tuple[str, ...], table_name: str) -> Dat
 
 
 def check_foreign_key(fact: DataFrame, key: str, dim: DataFrame, dim_name: str) -> DataFrame:
-    """Fact rows whose non-NULL ``key`` matches no row of ``dim`` (an anti join), as one count."""
+    """Fact rows whose non-NULL ``key`` matches no row of ``dim``, as one count.
+
+    Rows are counted per key first, so only distinct keys enter the anti join.
+    """
     orphans = (
-        fact.select(key)
-        .where(c(key).isNotNull())
+        fact.where(c(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
         .join(dim.select(key), key, "left_anti")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"))
     )
     return orphans.select(F.lit(key).alias("fk_column"), F.lit(dim_name).alias("dimension"), "orphan_rows")
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.sources.warehouse import materialized
+from tillwright.sources.warehouse import Stages
 
 c = F.col
 
@@ -26,11 +26,14 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast("bigint")
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: Sequence[Column], name: str = "row_number", stages: Stages | None = None
+) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order``, plus ``_rows``, the row count.
 
     ``order`` must be a total order (end it with a unique key) for the result
-    to be deterministic.
+    to be deterministic.  The numbered rows are kept in ``stages``, in place of
+    those of an earlier ranking there.
     """
     order = list(order)
     tagged = (
@@ -39,7 +42,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    tagged = materialized(tagged)
+    tagged = (stages or Stages(df.sparkSession)).save("numbered", tagged)
     offsets = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = offsets.select(
@@ -71,8 +74,8 @@ def ntile_of(row: Column, rows: Column, buckets: int) -> Column:
 
 def exact_ntile(df: DataFrame, buckets: int, scores: dict[str, Sequence[Column]]) -> DataFrame:
     """Add one tile column per entry of ``scores``, each over its own total order."""
-    out = df
+    out, stages = df, Stages(df.sparkSession)
     for name, order in scores.items():
-        out = global_row_number(out, order, "_row").withColumn(name, ntile_of(c("_row"), c("_rows"), buckets))
+        out = global_row_number(out, order, "_row", stages).withColumn(name, ntile_of(c("_row"), c("_rows"), buckets))
         out = out.drop("_row", "_rows")
     return out

@@ -265,7 +265,7 @@ def customer_rfm(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
         )
     )
     base = (
-        per_customer.join(dim_customer, "customer_id", "inner")
+        per_customer.join(dim_customer.select("customer_id"), "customer_id", "left_semi")
         .crossJoin(F.broadcast(end_date))
         .withColumn("recency_days", F.datediff("end_date", "last_order_date").cast("int"))
         .drop("end_date")
@@ -279,7 +279,7 @@ def customer_rfm(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame,
             "m_score": [c("_monetary").asc_nulls_last(), c("customer_id").asc_nulls_last()],
         },
     )
-    return scored.select(
+    return scored.join(dim_customer, "customer_id").select(
         "customer_id",
         "customer_name",
         "customer_gender",

@@ -32,7 +32,7 @@ from tillwright.operators.financial import (
     repair_financials,
 )
 from tillwright.operators.quality import quality_counts, quality_log_rows
-from tillwright.sources.warehouse import materialized, read_table, sized_lookup, write_table
+from tillwright.sources.warehouse import Stages, read_table, sized_lookup, write_table
 
 c = F.col
 
@@ -109,15 +109,15 @@ def clean_stages(
     regions: DataFrame,
     rules: Rules = DEFAULT_RULES,
     latest_first: Sequence[Column] | None = None,
-    materialize: bool = False,
+    stored: Stages | None = None,
     deduped: DataFrame | None = None,
 ) -> CleanStages:
     """Build the cleaning plan.
 
-    With ``materialize`` the shared stages (dedup, financial) are stored as
-    tables, and the product and delivery-median lookups are stored and
-    broadcast only when their row count proves them small.  The customer
-    lookup grows with the data (about one customer per seven lines), so it
+    With ``stored`` every stage with more than one reader is kept there as a
+    table: the deduplicated feed, the lookups and the financial stage.  The
+    product and delivery-median lookups are broadcast only when their row
+    count proves them small.  The customer lookup grows with the data (about one customer per seven lines), so it
     is left to a shuffle join, which adaptive execution may still turn into
     a broadcast when its measured size is small.
 
@@ -126,24 +126,27 @@ def clean_stages(
     for the audit log.
     """
     dedup = deduped if deduped is not None else dedup_feed(feed, latest_first)
-    if materialize:
-        dedup = materialized(dedup)
+    if stored:
+        dedup = stored.save("dedup", dedup)
     products = product_lookup(dedup)
     name_gender = resolve_name_gender(dedup, rules)
     age_summary = age_text_summary(dedup, rules)
+    if stored:
+        name_gender = stored.save("name-gender", name_gender)
+        age_summary = stored.save("ages", age_summary)
     customers = resolve_customers(name_gender, best_age(age_summary))
     region_side, product_side = regions, products
-    if materialize:
-        products = materialized(products)
+    if stored:
+        products = stored.save("products", products)
         region_side, product_side = sized_lookup(regions), sized_lookup(products)
     staged = stage_typed_sales(dedup, region_side, product_side, customers, rules)
     financial = repair_financials(staged, rules)
-    if materialize:
-        financial = materialized(financial)
+    if stored:
+        financial = stored.save("financial", financial)
     medians = delivery_medians(financial)
     median_side = medians
-    if materialize:
-        medians = materialized(medians)
+    if stored:
+        medians = stored.save("medians", medians)
         median_side = sized_lookup(medians)
     clean = finish_clean(financial, median_side, rules)
     return CleanStages(feed, dedup, products, name_gender, age_summary, customers, staged, financial, medians, clean)
@@ -171,9 +174,13 @@ def run_clean_job(
     rules: Rules = DEFAULT_RULES,
     latest_first: Sequence[Column] | None = None,
     deduped: DataFrame | None = None,
+    stored: Stages | None = None,
 ) -> CleanRun:
-    """Rebuild sales_clean and data_quality_log under ``warehouse_dir``, replacing earlier versions."""
-    stages = clean_stages(feed, regions, rules, latest_first, materialize=True, deduped=deduped)
+    """Rebuild sales_clean and data_quality_log under ``warehouse_dir``, replacing earlier versions.
+
+    Callers that need no stage afterwards pass ``stored`` and drop its tables.
+    """
+    stages = clean_stages(feed, regions, rules, latest_first, stored or Stages(spark), deduped)
     write_table(stages.clean, f"{warehouse_dir}/sales_clean")
     clean = read_table(spark, f"{warehouse_dir}/sales_clean")
     counts = quality_counts(

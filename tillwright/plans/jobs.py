@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.operators import approx, cleaning, financial, graph, insights, purchasing, quality, reports
 from tillwright.plans.clean import CleanRun, run_clean_job
 from tillwright.plans.refresh import (
-    publish_report_views,
     reconcile_with_log,
     refresh_after_merge,
     refresh_warehouse,
     merge_feed_drop,
 )
 from tillwright.plans.star import Star, build_star_schema, read_star
+from tillwright.plans.views import publish_report_views
 from tillwright.sources.drops import load_feed_csv, quarantine_feed_csv
 from tillwright.sources.feed import read_feed_lines, read_sales_feed, read_store_regions
 from tillwright.sources.warehouse import new_scratch_path
@@ -320,7 +320,8 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the nine report views; return their row counts."""
-    return publish_report_views(spark, _star(spark, data_dir))
+    built = warehouse(spark, data_dir)
+    return publish_report_views(spark, built.star, built.root)
 
 
 # ---------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.rules import DEFAULT_RULES, Rules
 from tillwright.operators.model import dim_customer, dim_date_covering, dim_product, dim_store, fact_sales
 from tillwright.operators.quality import duplicate_key_report, not_null_violations, orphan_foreign_keys
+from tillwright.plans.views import bind_report_views
 from tillwright.sources.warehouse import read_table, write_fact, write_table
 
 STAR_TABLES: tuple[str, ...] = ("dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales")
@@ -53,7 +54,8 @@ def build_star_schema(
     """Write the dimensions, the fact (partitioned by order year) and the key-rule findings.
 
     Violations are reported, never fixed by dropping rows, and do not stop
-    the write.  Returns one row per written table with its row count, read
+    the write.  Report views that serve this warehouse are bound to the new
+    tables.  Returns one row per written table with its row count, read
     from what was written.
     """
     star = star_schema(clean, rules)
@@ -61,6 +63,7 @@ def build_star_schema(
         write_table(getattr(star, name), f"{warehouse_dir}/{name}")
     write_fact(star.fact_sales, f"{warehouse_dir}/fact_sales")
     stored = read_star(spark, warehouse_dir)
+    bind_report_views(spark, stored, warehouse_dir)
     tables = stored.tables()
     write_table(duplicate_key_report(tables), f"{warehouse_dir}/check_duplicate_keys")
     write_table(not_null_violations(tables), f"{warehouse_dir}/check_not_null")

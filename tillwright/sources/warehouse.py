@@ -83,6 +83,9 @@ class Stages:
             if path:
                 delete_folder(self._spark, path)
 
+    def drop_all(self) -> None:
+        self.drop(*list(self._paths))
+
 
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run wrote, on whichever file system holds it."""
