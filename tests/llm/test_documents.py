@@ -54,6 +54,16 @@ def test_near_duplicates_match_brute_force(spark, prose):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_near_duplicates_among_many_texts_on_one_template(spark, prose):
+    # Two texts on the template overlap by 74%; each of the first eight has a partner at 76%.
+    template = prose(1, 300)
+    rows = [(i, f"{template} {prose(1000 + i, 53)}") for i in range(1000)]
+    rows += [(5000 + i, f"{rows[i][1].rsplit(' ', 47)[0]} {prose(9000 + i, 47)}") for i in range(8)]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(_docs(spark, rows)).collect()}
+    expected = {i: i for i, _ in rows} | {5000 + i: i for i in range(8)}
+    assert found == expected
+
+
 def test_near_duplicate_filter_keeps_columns_and_odd_rows(spark, prose):
     text = prose(3, 60)
     rows = [(1, text), (1, text), (2, text), (3, None), (None, prose(4, 60)), (None, prose(5, 60))]

@@ -13,9 +13,15 @@ components, and the search repeats with neighbours of *other* components only,
 until a round finds no link.  So a crowd of thousands of near copies costs a few
 pairs for each member, never all pairs.
 
-The sketches decide which pairs are looked at.  A pair at exactly 75% shares a
-four-byte prefix in at least one order with a probability above 99.999%; links
-that are confirmed are exact.
+Neighbours alone miss links among many sets that are nearly alike without being
+linked, such as pages on one template.  So a last search has no limit on
+neighbours: with the shingles of each set ordered from rare to common, two
+linked sets share one in their first quarters.  Sets of different components
+that do are all compared.
+
+The sketches decide which sets take part: those that share a four-byte prefix
+with another set in some order.  For a pair at exactly 75% that has a
+probability above 99.999%; links that are confirmed are exact.
 
 Defined results for odd rows: a NULL or blank text has no shingles and is a
 component of its own; a text of fewer than five words is one shingle as a
@@ -48,6 +54,9 @@ SHARED_BYTES = 4
 GLANCE_BYTES = 128
 THRESHOLD_PCT = 75
 _LOOKING_BACK = 3
+_TALLY_BITS = 18
+# Sets outside the largest component that a single task compares with all others that have the same shingle.
+_SALT_ROWS = 2000
 _SKETCH = ORDERS * LABEL_BYTES
 _SCALES = np.random.default_rng(7).integers(0, 2**31, _SKETCH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -111,8 +120,8 @@ def _neighbours(reach: int, glance: int):
 
     Only the first rows of a run look back: a document outside a crowd needs
     its nearest members on either side, not the whole run.  Pairs whose set
-    sizes or ``glance`` bytes differ too much for a link are left out here,
-    before any join.
+    sizes or ``glance`` bytes differ too much for a link are not ``alike``; they
+    are left out here, before any join, unless ``glance`` is 0.
     """
     fewest = _fewest_equal(glance, errors=4)
 
@@ -135,12 +144,13 @@ def _neighbours(reach: int, glance: int):
                 i, j = at[here], ends[(run - back)[here]]
                 close = (region[i] == region[j]) & (place[i] == place[j]) & (component[i] != component[j])
                 close &= i - ends[run[here]] <= _LOOKING_BACK
-                close &= 100 * np.minimum(size[i], size[j]) >= THRESHOLD_PCT * np.maximum(size[i], size[j])
                 i, j = i[close], j[close]
-                alike = (seen[i] == seen[j]).sum(axis=1) >= fewest
-                a, b = node[i[alike]], node[j[alike]]
+                alike = 100 * np.minimum(size[i], size[j]) >= THRESHOLD_PCT * np.maximum(size[i], size[j])
+                alike &= (seen[i] == seen[j]).sum(axis=1) >= fewest
+                kept = alike | (glance == 0)
+                a, b = node[i[kept]], node[j[kept]]
                 if len(a):
-                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "alike": alike[kept]})
             tail = rows.iloc[np.append(ends[-reach:], len(rows) - 1)]
 
     return search
@@ -156,7 +166,7 @@ def _candidates(active: DataFrame, reach: int, glance: int) -> DataFrame:
         _labelled(glance), "place int, label bigint, node bigint, component bigint, n_shingles bigint, seen binary"
     )
     ordered = placed.repartitionByRange("place", "label", "node").sortWithinPartitions("place", "label", "node")
-    return ordered.mapInPandas(_neighbours(reach, glance), "a bigint, b bigint").distinct()
+    return ordered.mapInPandas(_neighbours(reach, glance), "a bigint, b bigint, alike boolean").distinct()
 
 
 @F.pandas_udf(DoubleType())
@@ -203,6 +213,74 @@ def _confirmed(pairs: DataFrame, active: DataFrame, sets: DataFrame) -> DataFram
     )
 
 
+def _tallied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many shingles fall into each slot."""
+    total = np.zeros(1 << _TALLY_BITS, np.int64)
+    for batch in batches:
+        total += np.bincount(_slots(np.frombuffer(b"".join(batch["shingles"]), np.uint64)), minlength=len(total))
+    used = np.flatnonzero(total)
+    yield pd.DataFrame({"slot": used, "n": total[used]})
+
+
+def _slots(shingle_set: np.ndarray) -> np.ndarray:
+    return (shingle_set >> np.uint64(64 - _TALLY_BITS)).astype(np.int64)
+
+
+def _rarest(tally: np.ndarray):
+    """The first shingles of each set, from rare to common: of two linked sets, the first they share is among them."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            found = [np.frombuffer(data, np.uint64) for data in batch["shingles"]]
+            first = [x[np.argsort(tally[_slots(x)], kind="stable")[: len(x) * (100 - THRESHOLD_PCT) // 100 + 1]] for x in found]
+            lengths = [*map(len, first)]
+            yield pd.DataFrame(
+                {
+                    "shingle": np.concatenate(first).view(np.int64),
+                    "node": np.repeat(batch["node"].to_numpy(), lengths),
+                    "component": np.repeat(batch["component"].to_numpy(), lengths),
+                    "size": np.repeat([*map(len, found)], lengths),
+                    "left": np.repeat([*map(len, found)], lengths) - np.concatenate([*map(np.arange, lengths)]),
+                }
+            )
+
+    return cut
+
+
+def _unmet(stages: Stages, sets: DataFrame) -> DataFrame:
+    """All pairs of ``sets(node, component, shingles)`` in different components that can be linked.
+
+    The order of shingles is the same for all sets, so no pair is lost however
+    coarse the tally is.  Behind the first shingle that two sets share, what is
+    left of either bounds their overlap.
+    """
+    counts = sets.mapInPandas(_tallied, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    tally = np.zeros(1 << _TALLY_BITS, np.int64)
+    tally[counts["slot"]] = counts["n"]
+    rare = stages.save(
+        "rare", sets.mapInPandas(_rarest(tally), "shingle bigint, node bigint, component bigint, size int, left int")
+    )
+    members = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    shared = (
+        members.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("components"), F.max_by("component", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
+        .where("components > 1")
+        .select("shingle", "largest", F.ceil(c("others") / _SALT_ROWS).cast("int").alias("salts"))
+    )
+    met = stages.save("shared", rare.join(shared, "shingle"))
+    # One of each pair is outside the largest component, so a crowd that is linked already is not compared with itself.
+    fields = F.struct("node", "component", "size", "left")
+    one = met.where("component != largest").select("shingle", F.pmod("node", "salts").cast("int").alias("salt"), fields.alias("x"))
+    two = met.select("shingle", "largest", F.explode(F.sequence(F.lit(0), c("salts") - 1)).alias("salt"), fields.alias("y"))
+    same = (one["shingle"] == two["shingle"]) & (one["salt"] == two["salt"])
+    once = (c("y.component") == c("largest")) | (c("x.node") < c("y.node"))
+    overlap = (100 + THRESHOLD_PCT) * F.least("x.left", "y.left") >= THRESHOLD_PCT * (c("x.size") + c("y.size"))
+    pairs = one.join(two, same & once & (c("x.component") != c("y.component")) & overlap)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def _merged(active: DataFrame, found: DataFrame, homes: DataFrame | None) -> DataFrame:
     """The component of every active node after the links of one round.
 
@@ -245,8 +323,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
     )
 
-    pairs = stages.save("pairs-0", _candidates(groups.withColumn("component", c("node")), reach=1, glance=0))
-    met = pairs.select(c("a").alias("node")).union(pairs.select("b")).distinct()
+    near = stages.save("pairs-0", _candidates(groups.withColumn("component", c("node")), reach=1, glance=0))
+    met = near.select(c("a").alias("node")).union(near.select("b")).distinct()
     active = stages.save("active", groups.join(met, "node", "left_semi"))
     wanted = active.select("node", c("source.doc_id").alias("id"), c("source.text_key").alias("key"))
     sets = stages.save(
@@ -257,6 +335,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["node"]),
     )
 
+    pairs = near.where("alike").select("a", "b")
     tried, homes = pairs, None
     for turn in range(1, 1 << 30):
         found = stages.save(f"links-{turn}", _confirmed(pairs, active, sets))
@@ -264,15 +343,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         homes = stages.save("homes", _merged(active, found, homes))
         placed = active.join(homes, "node")
-        pairs = stages.save(f"pairs-{turn}", _candidates(placed, reach=8, glance=GLANCE_BYTES).join(tried, ["a", "b"], "left_anti"))
+        pairs = stages.save(f"pairs-{turn}", _candidates(placed, reach=8, glance=GLANCE_BYTES).select("a", "b").join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
 
+    placed = sets.withColumn("component", c("node")) if homes is None else sets.join(homes, "node")
+    unmet = stages.save("unmet", _unmet(stages, placed).join(tried, ["a", "b"], "left_anti"))
+    found = stages.save("links", _confirmed(unmet, active, sets))
+    if not found.isEmpty():
+        homes = stages.save("homes", _merged(active, found, homes))
+
     members = groups.select("digest", "node", "first_id")
     if homes is not None:
         members = members.join(homes, "node", "left").withColumn("node", F.coalesce("component", "node"))
     names = members.groupBy("node").agg(F.min("first_id").alias("component_id"))
     named = stages.save("named", members.join(names, "node").select("digest", "component_id"))
-    stages.drop("groups", "active", "sets", "homes", *(f"{kind}-{i}" for kind in ("pairs", "links") for i in range(turn + 1)))
+    stages.drop("groups", "active", "sets", "homes", "rare", "shared", "unmet", "links", *(f"{kind}-{i}" for kind in ("pairs", "links") for i in range(turn + 1)))
     component = F.when(c("digest").isNull(), c("doc_id")).otherwise(c("component_id"))
     return (
         rows.drop("sketch")
