@@ -102,9 +102,9 @@ def test_benchmark_items_with_other_numbers_and_names(spark, prose):
     rows += [(5, prose(9, 30).upper()), (6, None), (7, ""), (8, "Too short")]
     docs = _docs(spark, rows)
     held = {r.doc_id: r["_items"] for r in with_benchmark_items(docs, items).collect()}
-    assert held == {1: [1], 2: [1], 3: [], 4: [], 5: [4], 6: [], 7: [], 8: []}
+    assert held == {1: [1], 2: [1], 3: [], 4: [], 5: [4], 6: [], 7: [], 8: [3]}
     kept = without_benchmark_items(docs, items)
-    assert kept.columns == docs.columns and kept.count() == 5
+    assert kept.columns == docs.columns and kept.count() == 4
     assert without_benchmark_items(docs, items.where("false")).count() == 8
 
 
@@ -116,6 +116,16 @@ LINES = {
 }
 
 
+def test_benchmark_items_word_for_word(spark, prose):
+    items = ["Add 12, 7, 9, 15, 3 and 8.", "Name the largest moon of Saturn.", "Define osmosis briefly", "..."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    # Made-up documents that quote the items, two of them after a heading.
+    texts = [f"{prose(i, 40)} Q7) {item} {prose(50 + i, 40)}" for i, item in enumerate(items[:3])]
+    texts += [f"{prose(9, 40)} ... Add 12, 7, 9, 15, 3 or 8."]
+    found = {r.doc_id: r["_items"] for r in with_benchmark_items(_docs(spark, enumerate(texts)).drop("_items"), benchmark).collect()}
+    assert found == {0: [0], 1: [1], 2: [2], 3: []}
+
+
 def test_language_of_texts_and_of_words(spark):
     rng = random.Random(2)
     made = lambda lang, n: " ".join(rng.choices(LINES[lang].split(), k=n))

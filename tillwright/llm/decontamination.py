@@ -7,13 +7,19 @@ benchmark.  A document holds an item if, along one alignment, three tenths of
 the item's windows occur in it, and the values in its slots are consistent: an
 item's value that recurs is replaced by one and the same value.
 
+Windows of mostly placeholders are too general for that, and whether a capital
+makes a name depends on the word before it.  So the lower-cased words are looked
+up as they are, too: a document also holds an item if three tenths of its
+windows occur word for word, unless values around them are inconsistent.
+
 The benchmark is cut into slices of bounded size.  Each is sent to the tasks
 as a sorted array, and the documents pass through all of them in one scan
 without a shuffle, whatever the size of the benchmark.
 
 Defined results for odd rows: a NULL or empty text holds nothing; an item of
-fewer than five words, or of placeholders alone, is too general to be looked
-for; repeated items count once; an item of five to seven words is one window.
+fewer than five words, or of placeholders alone, is looked for word for word
+only; an item without a letter or digit is not looked for; repeated items count
+once; an item of up to seven words is one window.
 """
 
 from __future__ import annotations
@@ -37,7 +43,7 @@ run_in_workers(__name__)
 WINDOW = 8
 SHORTEST = 5
 LEAST_SHARE = 0.3
-# Characters of benchmark text in one slice: some 100 MB of index in each task.
+# Characters of benchmark text in one slice: some 200 MB of index in each task.
 SLICE_CHARS = 32_000_000
 
 # Units of measure and currency that follow a number.
@@ -66,63 +72,87 @@ class _Lexicon(dict):
         return code
 
 
-def _template(tokens: list[str], lexicon: _Lexicon) -> np.ndarray:
-    """Hash of each word, or the code of its placeholder.  A capital counts as a name unless it opens a sentence or all letters are capitals."""
+def _read(tokens: list[str], lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and the same with the codes of placeholders.
+
+    A capital counts as a name unless it opens a sentence or all letters are capitals.
+    """
     codes = np.fromiter(map(lexicon.__getitem__, tokens), np.uint64, len(tokens))
+    literal = codes & ~np.uint64(15)
     before = np.concatenate([[_ENDS], codes[:-1]])[: len(codes)]
     number = codes & _IS_NUMBER > 0
     unit = (codes & _IS_UNIT > 0) & (before & _IS_NUMBER > 0)
     name = (codes & _IS_CAPITAL > 0) & (before & _ENDS == 0)
-    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], codes & ~np.uint64(15))
+    return literal, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], literal)
 
 
 def _is_slot(template: np.ndarray) -> np.ndarray:
     return template <= _NAME
 
 
+class _Index:
+    """Windows of items, sorted by hash."""
+
+    def __init__(self, parts: list[tuple[int, np.ndarray, np.ndarray, int]]):
+        """``parts`` has an item, its windows, where they begin and their size."""
+        self.found = {item: len(at) for item, _, at, _ in parts}
+        columns = [(hashes, np.full(len(at), item), at, np.full(len(at), size)) for item, hashes, at, size in parts]
+        columns = [np.concatenate(x) for x in zip(*columns)] if parts else [np.empty(0, np.uint64), *[np.empty(0, int)] * 3]
+        order = np.argsort(columns[0], kind="stable")
+        self.hashes, self.item, self.at, self.size = (x[order] for x in columns)
+        self.sizes = np.unique(self.size).tolist()
+
+    def aligned(self, codes: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """Where the windows begin that ``codes`` has of an item, by item and shift."""
+        aligned = defaultdict(set)
+        for size in self.sizes:
+            hashes = windows(codes, size)
+            low = np.searchsorted(self.hashes, hashes)
+            hits = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes)
+            high = np.searchsorted(self.hashes, hashes[hits], "right")
+            for i, first, last in zip(hits.tolist(), low[hits].tolist(), high.tolist()):
+                for k in range(first, last):
+                    if self.size[k] == size:
+                        aligned[int(self.item[k]), i - int(self.at[k])].add(int(self.at[k]))
+        return aligned
+
+    def enough(self, item: int, starts: set[int]) -> bool:
+        return len(starts) >= LEAST_SHARE * self.found.get(item, np.inf)
+
+
 class _Benchmark:
-    """The windows of one slice of a benchmark, sorted by hash."""
+    """One slice of a benchmark, to be looked up word for word and by template."""
 
     def __init__(self, items: pd.DataFrame):
-        lexicon, parts = _Lexicon(), []
-        self.ids, self.tokens, self.templates, self.found = [], [], [], []
+        lexicon, exact, general = _Lexicon(), [], []
+        self.ids, self.tokens, self.templates = [], [], []
         for item_id, text in zip(items["item_id"], items["text"]):
             tokens = (text or "").split()
-            if len(tokens) < SHORTEST:
+            if not any(token.strip(_EDGES) for token in tokens):
                 continue
-            template = _template(tokens, lexicon)
+            literal, template = _read(tokens, lexicon)
             size = min(WINDOW, len(tokens))
-            hashes = windows(template, size)
+            exact.append((len(self.ids), windows(literal, size), np.arange(len(tokens) - size + 1), size))
             slots = np.convolve(_is_slot(template), np.ones(size, int), "valid")
             at = np.flatnonzero(2 * slots <= size)
-            if len(at):
-                parts.append((hashes[at], np.full(len(at), len(self.ids)), at, np.full(len(at), size)))
-                self.ids.append(item_id)
-                self.tokens.append(tokens)
-                self.templates.append(template)
-                self.found.append(len(at))
-        columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, np.uint64), *[np.empty(0, int)] * 3]
-        order = np.argsort(columns[0], kind="stable")
-        self.hashes, self.item, self.at, self.size = (x[order] for x in columns)
-        self.sizes = np.unique(self.size).tolist()
+            if len(at) and len(tokens) >= SHORTEST:
+                general.append((len(self.ids), windows(template, size)[at], at, size))
+            self.ids.append(item_id)
+            self.tokens.append(tokens)
+            self.templates.append(template)
+        self.exact, self.general = _Index(exact), _Index(general)
 
     def held_by(self, text: str | None, lexicon: _Lexicon) -> list:
         """Ids of the items that ``text`` holds."""
         tokens = (text or "").split()
-        template = _template(tokens, lexicon)
-        aligned = defaultdict(set)
-        for size in self.sizes:
-            hashes = windows(template, size)
-            low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
-            for i in np.flatnonzero(high > low).tolist():
-                for k in range(low[i], high[i]):
-                    if self.size[k] == size:
-                        aligned[int(self.item[k]), i - int(self.at[k])].add(int(self.at[k]))
-        held = {
-            item
-            for (item, shift), starts in aligned.items()
-            if len(starts) >= LEAST_SHARE * self.found[item] and self._consistent(item, shift, starts, tokens)
-        }
+        literal, template = _read(tokens, lexicon)
+        exact, general = self.exact.aligned(literal), self.general.aligned(template)
+        held = set()
+        for item, shift in exact.keys() | general.keys():
+            same, alike = exact.get((item, shift), set()), general.get((item, shift), set())
+            if self.exact.enough(item, same) or self.general.enough(item, alike):
+                if self._consistent(item, shift, same | alike, tokens):
+                    held.add(item)
         return [self.ids[item] for item in sorted(held)]
 
     def _consistent(self, item: int, shift: int, starts: set[int], tokens: list[str]) -> bool:
