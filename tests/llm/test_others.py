@@ -118,3 +118,14 @@ def test_fixity_finds_exactly_the_damage(spark):
     assert corrupt_records(record_digests(records), record_digests(records)).count() == 0
     empty = records.where("false")
     assert corrupt_records(record_digests(empty), record_digests(empty)).count() == 0
+
+
+def test_fixity_finds_damage_that_moves_later_records(spark):
+    rows = [("a", i, f"record {i} " * 900) for i in range(60)] + [("a", 30, "repeated place")]
+    # Made-up damage in mid-archive: one record lost, one cut short, one added, one of two at a place changed.
+    damaged = [(a, i, r[:50] if i == 20 else "REPEATED place" if r == "repeated place" else r) for a, i, r in rows if i != 10]
+    damaged.append(("a", 40, "added"))
+    schema = "archive string, place bigint, record string"
+    primary, replica = (record_digests(spark.createDataFrame(x, schema)) for x in (rows, damaged))
+    found = sorted((r.place, r.problem) for r in corrupt_records(primary, replica).collect())
+    assert found == [(10, "missing"), (20, "changed"), (30, "changed"), (40, "added")]

@@ -3,14 +3,15 @@
 Every record of an archive is hashed where it lies.  Ranges of 64 KB of an
 archive hash their records' digests in offset order, 16 ranges hash into one
 above, and so on to a single root.  Two replicas are compared root by root;
-below roots that differ, only the children that differ are followed, down to
-the records that changed, are missing, or were added.  Record contents are read
+below roots that differ, only the children that differ are followed.  Records
+below them are matched by place, not by offset: a lost, added or resized record
+moves all that follow it in its archive, and these are not damaged.  Record contents are read
 once and never shuffled: digests and lengths are all that moves, and a range
 holds a bounded number of bytes however large its archive is.
 
 Defined results for odd rows: a record that is NULL has no length and the
 digest of nothing, so it differs from any that can be read; records of equal
-place are ordered by digest; an archive that only one replica has is reported
+place are ordered by digest, and equal ones are matched first; an archive that only one replica has is reported
 record by record; equal replicas give no rows.
 """
 
@@ -72,7 +73,7 @@ def _joined(position: str, digest: str) -> Column:
 def merkle_tree(digests: DataFrame, levels: int) -> DataFrame:
     """Nodes ``archive``, ``level``, ``range`` and ``digest``; ``levels`` is that of the roots."""
     nodes = digests.groupBy("archive", F.shiftright("offset", RANGE_BITS).alias("range")).agg(
-        F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("offset", "length", "digest")))), 256).alias("digest")
+        F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("offset", "length", "place", "digest")))), 256).alias("digest")
     )
     tree = nodes.withColumn("level", F.lit(0))
     for level in range(1, levels + 1):
@@ -91,7 +92,8 @@ def corrupt_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Where ``replica`` differs from ``primary``; both are as :func:`record_digests` returns them.
 
     Columns: ``archive``, ``offset``, ``place``, ``length`` and ``problem``:
-    changed, missing or added.
+    changed, missing or added.  Offset and length are those in ``primary``, or
+    in ``replica`` for what was added.
     """
     stages = Stages(primary.sparkSession)
     sides = [stages.save(name, side) for name, side in (("primary", primary), ("replica", replica))]
@@ -113,9 +115,21 @@ def corrupt_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
         side.withColumn("range", F.shiftright("offset", RANGE_BITS)).join(differing, keys, "left_semi").drop("range")
         for side in sides
     ]
-    a, b = (side.select("archive", "offset", "digest", F.struct("place", "length").alias(name)) for side, name in zip(suspect, "ab"))
-    found = a.withColumnRenamed("digest", "digest_a").join(b.withColumnRenamed("digest", "digest_b"), ["archive", "offset"], "full")
+    both = suspect[0].withColumn("side", F.lit("a")).unionByName(suspect[1].withColumn("side", F.lit("b")))
+    copies = Window.partitionBy("archive", "place", "digest", "side").orderBy("offset")
+    unmatched = (
+        both.withColumn("copy", F.row_number().over(copies))
+        .groupBy("archive", "place", "digest", "copy")
+        .agg(F.count(F.lit(1)).alias("sides"), F.first("side").alias("side"), F.first("offset").alias("offset"), F.first("length").alias("length"))
+        .where("sides = 1")
+    )
+    repeats = Window.partitionBy("archive", "place", "side").orderBy("offset", "digest")
+    found = (
+        unmatched.withColumn("repeat", F.row_number().over(repeats))
+        .groupBy("archive", "place", "repeat")
+        .agg(*(F.max(F.when(c("side") == side, F.struct("offset", "length"))).alias(side) for side in "ab"))
+    )
     problem = F.when(c("b").isNull(), "missing").when(c("a").isNull(), "added").otherwise("changed")
-    return found.where(~c("digest_a").eqNullSafe(c("digest_b"))).select(
-        "archive", "offset", F.coalesce("a", "b")["place"].alias("place"), F.coalesce("a", "b")["length"].alias("length"), problem.alias("problem")
+    return found.select(
+        "archive", F.coalesce("a", "b")["offset"].alias("offset"), "place", F.coalesce("a", "b")["length"].alias("length"), problem.alias("problem")
     )
