@@ -209,8 +209,8 @@ class TokenFile:
 
     def documents(self) -> Iterator[tuple[int | None, np.ndarray]]:
         """Every document's id and token ids."""
-        for doc_id, start, stop in zip(self.doc_ids, self.starts, self.starts[1:]):
-            yield doc_id, self.tokens(int(start), int(stop))
+        every = self.tokens(0, len(self))
+        yield from zip(self.doc_ids, np.split(every, self.starts[1:-1]))
 
 
 _FILES = "part int, number int, path string, documents long, tokens long"
