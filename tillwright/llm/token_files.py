@@ -49,7 +49,7 @@ BLOCK_BITS = 512
 FILE_TOKENS = 4_000_000
 END_ID = 2
 # Encodings of words kept by a task; enough for the vocabulary of most corpora.
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 1_000_000
 # White space before a space and more of it behind: there a cut could change the tokens.
 _WIDE_SPACE = re.compile(r"\s \s|\s $")
 # Latin letters up to something that is certainly no letter.
