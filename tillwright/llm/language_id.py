@@ -36,7 +36,9 @@ TRAINING_TEXTS = 1600
 UNKNOWN = "und"
 _PASSES = 6
 _LINES_IN_CHAIN = 6
-_CHUNK_BYTES = 4_000_000
+_BATCH_LETTERS = 250_000
+# Texts labelled together; a worker needs about 120 times as many bytes.
+_CHUNK_LETTERS = 500_000
 _TABLE_BITS = 18
 _LETTER = re.compile(r"[^\W\d_]")
 # Bytes below 128 other than letters separate words; all others belong to one.
@@ -132,7 +134,7 @@ class LanguageField:
         seen, moved = np.full_like(self.weights, 1e-3), np.full_like(self.transitions, 1e-3)
         batches, size = [], 0
         for line in lines:
-            if not batches or size > _CHUNK_BYTES // 16:
+            if not batches or size > _BATCH_LETTERS:
                 batches.append([])
                 size = 0
             batches[-1].append(line)
@@ -175,7 +177,7 @@ class LanguageField:
         out, begin, size = [], 0, 0
         for end, text in enumerate(texts, 1):
             size += len(text)
-            if size > _CHUNK_BYTES or end == len(texts):
+            if size > _CHUNK_LETTERS or end == len(texts):
                 words = _Words(texts[begin:end])
                 marginal, _ = self.marginals(words, words.offsets)
                 out.append(np.add.reduceat(marginal, words.offsets[:-1]) / np.diff(words.offsets)[:, None])
