@@ -151,14 +151,25 @@ def age_text_summary(dedup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     the best of them is the one with a NULL order date if any (a NULL date
     ranks latest), else the latest date.
     """
-    order_date = strict_date(F.col("order_date"), "order_date")
+    return age_counts_summary(
+        dedup.where(F.col("customer_age").isNotNull()).select(
+            "customer_id",
+            F.col("customer_age").alias("age_text"),
+            strict_date(F.col("order_date"), "order_date").alias("order_date"),
+            F.lit(1).alias("n"),
+        ),
+        rules,
+    )
+
+
+def age_counts_summary(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`age_text_summary` from ``counts(customer_id, age_text, order_date, n)``."""
     return (
-        dedup.where(F.col("customer_age").isNotNull())
-        .groupBy("customer_id", F.col("customer_age").alias("age_text"))
+        counts.groupBy("customer_id", "age_text")
         .agg(
-            F.count(F.lit(1)).alias("freq"),
-            F.max(order_date).alias("latest_date"),
-            F.max(order_date.isNull()).alias("has_undated"),
+            F.sum("n").alias("freq"),
+            F.max("order_date").alias("latest_date"),
+            F.max(F.col("order_date").isNull()).alias("has_undated"),
         )
         .withColumn("age", strict_number(F.col("age_text"), "decimal(9,2)", "customer_age"))
         .withColumn("is_valid_range", _valid_age(F.col("age"), rules))
@@ -282,6 +293,24 @@ STAGED_COLUMNS: tuple[str, ...] = (
 )
 
 
+def typed_sales(dedup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The typed, normalised columns that depend on a transaction's own row alone."""
+    return dedup.select(
+        "transaction_id",
+        "order_id",
+        "customer_id",
+        "store_id",
+        "store_name",
+        "country",
+        "product_id",
+        "sales_representative",
+        "promotion_code",
+        *[clean_label(c).alias(c) for c in rules.word_cased_columns],
+        normalize_payment("payment_method", rules).alias("payment_method"),
+        *[expr.alias(name) for name, expr in typed_columns().items()],
+    )
+
+
 def stage_typed_sales(
     dedup: DataFrame,
     regions: DataFrame,
@@ -298,21 +327,7 @@ def stage_typed_sales(
     the customer lookup grows with the data and is a shuffle join, where
     adaptive execution splits the guest account's skewed partition.
     """
-    typed = typed_columns()
-    base = dedup.select(
-        "transaction_id",
-        "order_id",
-        "customer_id",
-        "store_id",
-        "store_name",
-        "country",
-        "product_id",
-        "sales_representative",
-        "promotion_code",
-        *[clean_label(c).alias(c) for c in rules.word_cased_columns],
-        normalize_payment("payment_method", rules).alias("payment_method"),
-        *[expr.alias(name) for name, expr in typed.items()],
-    )
+    base = typed_sales(dedup, rules)
     region = regions.select(F.col("store_id"), F.col("region_clean").alias("region"))
     staged = (
         base.join(region, "store_id", "left")

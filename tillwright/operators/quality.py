@@ -48,6 +48,46 @@ QUALITY_RULES: tuple[tuple[int, str, str], ...] = (
 )
 
 
+def raw_row_rules(rules: Rules = DEFAULT_RULES) -> dict[int, Column]:
+    """Audit rules that look at one deduplicated raw row."""
+    return {
+        2: c("product_name").isNull(),
+        6: c("region").isin(*rules.region_variants),
+        7: c("payment_method").isin(*rules.payment_variants),
+    }
+
+
+def repaired_row_rules() -> dict[int, Column]:
+    """Audit rules that look at one transaction after financial repair."""
+    return {
+        8: c("is_bad_qty"),
+        9: c("is_bad_disc"),
+        10: (c("sales_amount_clean") != c("sales_amount_raw")) & ~c("is_unresolved_amount"),
+        11: c("profit_clean") != c("profit_raw"),
+        12: c("is_unresolved_amount"),
+        13: c("delivery_days_raw").isNull(),
+    }
+
+
+def business_row_rules() -> dict[int, Column]:
+    """Audit rules that look at one transaction's business flags."""
+    return {14: c("is_cancelled"), 15: c("status_return_mismatch")}
+
+
+def customer_rules(rules: Rules = DEFAULT_RULES) -> dict[int, Column]:
+    """Audit rules that look at one resolved customer, with ``many_ages`` for more than one recorded age."""
+    return {
+        3: c("customer_name") == rules.unknown_customer_name,
+        4: c("customer_gender") == rules.unknown_gender,
+        5: c("many_ages"),
+    }
+
+
+def rule_counts(rows: DataFrame, flags: dict[int, Column], *others: Column) -> DataFrame:
+    """One row with the rows that each rule applies to, as r<number>, and ``others``."""
+    return rows.agg(*others, *[F.count_if(flag).alias(f"r{no}") for no, flag in flags.items()])
+
+
 def quality_counts(
     feed: DataFrame,
     dedup: DataFrame,
@@ -59,12 +99,7 @@ def quality_counts(
 ) -> DataFrame:
     """One row holding the fifteen audit counts as columns r1 .. r15."""
     raw = feed.agg(F.count(F.lit(1)).alias("raw_rows"))
-    dd = dedup.agg(
-        F.count(F.lit(1)).alias("dedup_rows"),
-        F.count_if(c("product_name").isNull()).alias("r2"),
-        F.count_if(c("region").isin(*rules.region_variants)).alias("r6"),
-        F.count_if(c("payment_method").isin(*rules.payment_variants)).alias("r7"),
-    )
+    dd = rule_counts(dedup, raw_row_rules(rules), F.count(F.lit(1)).alias("dedup_rows"))
     cust = name_gender.agg(
         F.count_if(c("customer_name") == rules.unknown_customer_name).alias("r3"),
         F.count_if(c("customer_gender") == rules.unknown_gender).alias("r4"),
@@ -74,18 +109,8 @@ def quality_counts(
         .agg(F.count_distinct("age").alias("n_ages"))
         .agg(F.count_if(c("n_ages") > 1).alias("r5"))
     )
-    fin = financial.agg(
-        F.count_if(c("is_bad_qty")).alias("r8"),
-        F.count_if(c("is_bad_disc")).alias("r9"),
-        F.count_if((c("sales_amount_clean") != c("sales_amount_raw")) & ~c("is_unresolved_amount")).alias("r10"),
-        F.count_if(c("profit_clean") != c("profit_raw")).alias("r11"),
-        F.count_if(c("is_unresolved_amount")).alias("r12"),
-        F.count_if(c("delivery_days_raw").isNull()).alias("r13"),
-    )
-    flags = clean.agg(
-        F.count_if(c("is_cancelled")).alias("r14"),
-        F.count_if(c("status_return_mismatch")).alias("r15"),
-    )
+    fin = rule_counts(financial, repaired_row_rules())
+    flags = rule_counts(clean, business_row_rules())
     return _one_row(raw, dd, cust, ages, fin, flags).withColumn("r1", c("raw_rows") - c("dedup_rows"))
 
 

@@ -16,16 +16,13 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.operators import approx, cleaning, financial, graph, insights, purchasing, quality, reports
 from tillwright.plans.clean import CleanRun, run_clean_job
-from tillwright.plans.refresh import (
-    reconcile_with_log,
-    refresh_after_merge,
-    refresh_warehouse,
-    merge_feed_drop,
-)
+from tillwright.plans.refresh import reconcile_with_log, refresh_warehouse
 from tillwright.plans.star import Star, build_star_schema, read_star
+from tillwright.plans.upkeep import SalesUpkeep
 from tillwright.plans.views import publish_report_views
 from tillwright.sources.drops import load_feed_csv, quarantine_feed_csv
 from tillwright.sources.feed import read_feed_lines, read_sales_feed, read_store_regions
@@ -393,29 +390,53 @@ def quarantine_feed_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_feed_csv(feed_lines(spark, data_dir))
 
 
+_MERGED: dict[str, tuple[SalesUpkeep, int]] = {}
+
+
+def _merged(spark: SparkSession, data_dir: str) -> tuple[SalesUpkeep, int]:
+    """The stored tables with all drop files merged in, and the commit before the merge.
+
+    Starts from the warehouse's own results, once per session and input.
+    """
+    built = warehouse(spark, data_dir)
+    with _LOCK:
+        if built.root not in _MERGED:
+            upkeep = SalesUpkeep(spark, new_scratch_path(spark, "merged"), regions(spark, data_dir))
+            upkeep.adopt(built.run.stages.dedup, built.run.sales_clean, built.run.stages.feed.count())
+            before = upkeep.store.version
+            upkeep.merge_drops(feed_lines(spark, data_dir))
+            _MERGED[built.root] = (upkeep, before)
+    return _MERGED[built.root]
+
+
 def merge_feed_drop_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """sales_clean after upserting the drop files, written to a fresh folder."""
-    run = merge_feed_drop(
-        spark,
-        feed(spark, data_dir),
-        regions(spark, data_dir),
-        feed_lines(spark, data_dir),
-        new_scratch_path(spark, "merged"),
-        stored_dedup=_stages(spark, data_dir).dedup,
-    )
-    return run.sales_clean
+    """sales_clean after upserting the drop files, recomputing only what they change."""
+    return _merged(spark, data_dir)[0].sales_clean()
+
+
+def incremental_merge_drop_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sales_clean after merging the drop files in two deliveries, the first of them sent again with the second."""
+    built = warehouse(spark, data_dir)
+    lines = feed_lines(spark, data_dir)
+    upkeep = SalesUpkeep(spark, new_scratch_path(spark, "merged"), regions(spark, data_dir))
+    upkeep.adopt(built.run.stages.dedup, built.run.sales_clean, built.run.stages.feed.count())
+    middle = lines.agg(F.percentile_approx(F.hash("file_name"), 0.5)).first()[0]
+    if middle is not None:
+        upkeep.merge_drops(lines.where(F.hash("file_name") < middle))
+    upkeep.merge_drops(lines)
+    return upkeep.sales_clean()
+
+
+def merge_change_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of sales_clean that the drop files added or changed, for extracts that follow the table."""
+    upkeep, before = _merged(spark, data_dir)
+    return upkeep.changes_since(before)
 
 
 def refresh_after_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly KPIs over the warehouse rebuilt from the merged sales_clean."""
-    return refresh_after_merge(
-        spark,
-        feed(spark, data_dir),
-        regions(spark, data_dir),
-        feed_lines(spark, data_dir),
-        new_scratch_path(spark, "merged"),
-        stored_dedup=_stages(spark, data_dir).dedup,
-    )
+    """Monthly KPIs over the warehouse brought up to date with the merged transactions."""
+    star = _merged(spark, data_dir)[0].refresh_star()
+    return reports.monthly_kpis(star.fact_sales, star.dim_date)
 
 
 # ---------------------------------------------------------------------------

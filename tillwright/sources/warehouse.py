@@ -145,17 +145,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return version
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """The version folder the table at ``path`` currently points to."""
+def table_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all versions of the table at ``path``, the current one last."""
+    return sorted(_switches(spark, path))
+
+
+def current_version(spark: SparkSession, path: str, number: int | None = None) -> str:
+    """The folder of version ``number`` of the table at ``path``, by default the current one."""
     switches = _switches(spark, path)
     if not switches:
         raise FileNotFoundError(f"no table has been written to {path}")
-    return f"{path}/{switches[max(switches)]}"
+    return f"{path}/{switches[max(switches) if number is None else number]}"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a table written by :func:`write_table`."""
-    return spark.read.parquet(current_version(spark, path))
+def read_table(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
+    """Read a table written by :func:`write_table`, as it is now or as of version ``number``.
+
+    Versions are never changed or removed, so a reader keeps what it opened.
+    """
+    return spark.read.parquet(current_version(spark, path, number))
 
 
 def write_fact(fact: DataFrame, path: str, year_column: str = "order_year") -> str:
