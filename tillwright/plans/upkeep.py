@@ -215,13 +215,11 @@ class SalesUpkeep:
 
     def adopt(self, dedup: DataFrame, clean: DataFrame, received: int) -> None:
         """Start from the stored results of the batch cleaning job over ``received`` feed rows."""
-        written = {"copies": self.store.write("copies", feed_copies(dedup))}
-        self._write_clean(written, clean)
-        copies = self.store.table("copies", written)
+        written: dict[str, Segment] = {}
+        copies = feed_copies(dedup)
         audit = self._count(written, copies, copies.limit(0), received)
-        before, after = self._customers({}), self._customers(written)
-        written["audit_counts"] = self.store.write("audit_counts", audit.unionAll(_customer_audit(before, after)))
-        self.store.commit(written)
+        audit = audit.unionAll(_customer_audit(self._customers({}), self._customers(written)))
+        self._finish(written, copies, clean, audit)
 
     def changes_since(self, version: int) -> DataFrame:
         """Rows of sales_clean that were added or changed since an earlier commit.
@@ -313,16 +311,17 @@ class SalesUpkeep:
         staged = stage_typed_sales(affected, sized_lookup(self.regions), products, customers, self.rules)
         medians = sized_lookup(stages.save("median-lookup", medians))
         clean = finish_clean(repair_financials(staged, self.rules), medians, self.rules)
-        written["copies"] = self.store.write("copies", new)
-        self._write_clean(written, clean)
-        written["audit_counts"] = self.store.write("audit_counts", audit.unionAll(_customer_audit(before, after)))
-        self.store.commit(written, batch)
+        self._finish(written, new, clean, audit.unionAll(_customer_audit(before, after)), batch)
         stages.drop_all()
 
-    def _write_clean(self, written: dict[str, Segment], clean: DataFrame) -> None:
-        written["sales_clean"] = self.store.write("sales_clean", clean)
+    def _finish(
+        self, written: dict[str, Segment], copies: DataFrame, clean: DataFrame, audit: DataFrame, batch: int | None = None
+    ) -> None:
+        """Write the tables of transactions and commit everything."""
+        written |= self.store.write_all({"copies": copies, "sales_clean": clean, "audit_counts": audit})
         fact = fact_sales(self.store.read("sales_clean", written)).sortWithinPartitions("date_key", "store_id")
         written["fact_sales"] = self.store.write("fact_sales", fact)
+        self.store.commit(written, batch)
 
     def _winners(self, stages: Stages, copies: DataFrame) -> DataFrame:
         """The newest of ``copies`` per transaction where it beats the stored copy, which follows in ``old_`` columns."""
@@ -337,10 +336,11 @@ class SalesUpkeep:
     def _count(self, written: dict[str, Segment], new: DataFrame, replaced: DataFrame, received: int) -> DataFrame:
         """Write the changed value counts into ``written``; return the changed audit counts of single rows."""
         added, removed = (_signed(rows, sign, self.rules) for rows, sign in ((new, 1), (replaced, -1)))
-        for name in ("customer_names", "customer_ages", "product_names", "delivery_times"):
-            written[name] = self.store.write(name, self.store.summed(name, added[name].unionAll(removed[name])))
+        changes = {name: added[name].unionAll(removed[name]) for name in added}
+        audit = changes.pop("audit_counts")
+        written |= self.store.write_all({name: self.store.summed(name, rows) for name, rows in changes.items()})
         counted = self.spark.createDataFrame([(1, received)], self.store.schema("audit_counts"))
-        return counted.unionAll(added["audit_counts"]).unionAll(removed["audit_counts"])
+        return counted.unionAll(audit)
 
     def _customers(self, written: dict[str, Segment], only: DataFrame | None = None) -> DataFrame:
         """Customers resolved from the stored counts and those in ``written``, all or ``only`` some."""
