@@ -69,6 +69,9 @@ PAIRS = {
     "order_customer_components": (jobs.order_customer_components_job, ins.ORDER_CUSTOMER_COMPONENTS_SQL),
     "load_feed_csv": (jobs.load_feed_csv_job, clean_sql.LOAD_FEED_CSV_SQL),
     "merge_feed_drop": (jobs.merge_feed_drop_job, clean_sql.MERGE_FEED_DROP_SQL),
+    "incremental_merge_drop": (jobs.incremental_merge_drop_job, clean_sql.MERGE_FEED_DROP_SQL),
+    "sales_lookup": (jobs.sales_lookup_job, rep.SALES_LOOKUP_SQL),
+    "customer_segment_history": (jobs.customer_segment_history_job, rep.CUSTOMER_SEGMENT_HISTORY_SQL),
     "refresh_after_merge": (jobs.refresh_after_merge_job, rep.REFRESH_AFTER_MERGE_SQL),
     "rfm_discount_targeting": (jobs.rfm_discount_targeting_job, ins.RFM_DISCOUNT_TARGETING_SQL),
     "stage_typed_sales": (jobs.stage_typed_sales_job, clean_sql.STAGE_TYPED_SALES_SQL),

@@ -277,7 +277,7 @@ def discount_elasticity(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
             F.regr_slope(y, x).alias("_slope"),
             F.var_pop(F.when(both, x)).alias("_vx"),
             F.var_pop(F.when(both, y)).alias("_vy"),
-            F.corr(F.when(both, x), F.when(both, y)).alias("_corr"),
+            F.covar_pop(F.when(both, x), F.when(both, y)).alias("_cov"),
             F.avg(F.when(x == 0, y)).alias("mean_units"),
             F.avg(F.when(x > 0, y)).alias("mean_units_discounted"),
         )
@@ -287,7 +287,7 @@ def discount_elasticity(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
         "product_category",
         c("pairs").cast("bigint").alias("pairs"),
         F.when(enough & (c("_vx") > 0), c("_slope")).alias("slope_units_per_pct"),
-        F.when(enough & (c("_vx") > 0) & (c("_vy") > 0), c("_corr")).alias("corr"),
+        F.when(enough & (c("_vx") > 0) & (c("_vy") > 0), c("_cov") / F.sqrt(c("_vx") * c("_vy"))).alias("corr"),
         "mean_units",
         "mean_units_discounted",
     )
@@ -674,7 +674,7 @@ def delivery_rating_correlation(fact: DataFrame) -> DataFrame:
         xs, ys = F.when(both, days), F.when(both, y)
         return [
             F.count(xs).alias(f"rows_{name}"),
-            F.corr(xs, ys).alias(f"_corr_{name}"),
+            F.covar_pop(xs, ys).alias(f"_cov_{name}"),
             F.var_pop(xs).alias(f"_vx_{name}"),
             F.var_pop(ys).alias(f"_vy_{name}"),
         ]
@@ -685,7 +685,7 @@ def delivery_rating_correlation(fact: DataFrame) -> DataFrame:
 
     def guarded(name: str) -> Column:
         ok = (c(f"rows_{name}") >= 2) & (c(f"_vx_{name}") > 0) & (c(f"_vy_{name}") > 0)
-        return F.when(ok, c(f"_corr_{name}"))
+        return F.when(ok, c(f"_cov_{name}") / F.sqrt(c(f"_vx_{name}") * c(f"_vy_{name}")))
 
     return grouped.select(
         "shipping_method",

@@ -382,3 +382,40 @@ def delivery_performance(fact: DataFrame) -> DataFrame:
         pct("_returned", "_kept").alias("return_rate_pct"),
         "avg_rating",
     )
+
+
+LOOKUP_COLUMNS = ("customer", "product", "order")
+
+
+def sales_lookup(
+    fact: DataFrame, customer_id: str | None = None, product_id: str | None = None, order_id: str | None = None
+) -> DataFrame:
+    """All fact rows of one customer, one product and one order.
+
+    ``looked_up_by`` says which of the three a row was found by; a transaction
+    can appear under several.  A value that is not given is the greatest of its
+    column.  Values are compared exactly, and each search is a filter on its own
+    scan, so it reads only the row groups that may hold the value.
+    """
+    given = {"customer": customer_id, "product": product_id, "order": order_id}
+    missing = [name for name, value in given.items() if value is None]
+    if missing:
+        greatest = fact.agg(*[F.max(f"{name}_id").alias(name) for name in missing]).first()
+        given |= greatest.asDict()
+    found = [
+        fact.where(c(f"{name}_id") == F.lit(given[name])).select(
+            F.lit(name).alias("looked_up_by"),
+            "transaction_id",
+            "order_id",
+            "customer_id",
+            "product_id",
+            "store_id",
+            "date_key",
+            "quantity",
+            "sales_amount",
+            "order_status",
+            "return_flag",
+        )
+        for name in LOOKUP_COLUMNS
+    ]
+    return found[0].unionAll(found[1]).unionAll(found[2])

@@ -286,3 +286,31 @@ PUBLISH_REPORT_VIEWS_SQL = "\nUNION ALL\n".join(
 )
 
 REFRESH_AFTER_MERGE_SQL = f"WITH {star_ctes(MERGED_CLEAN_CTES)},\n{MONTHLY_KPIS_BODY}"
+
+_LOOKUPS = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS looked_up_by, transaction_id, order_id, customer_id, product_id, store_id, date_key,
+       quantity, sales_amount, order_status, return_flag
+FROM fact_sales WHERE {name}_id = (SELECT max({name}_id) FROM fact_sales)"""
+    for name in ("customer", "product", "order")
+)
+SALES_LOOKUP_SQL = f"WITH {STAR_CTES}\n{_LOOKUPS}"
+
+CUSTOMER_SEGMENT_HISTORY_SQL = f"""WITH {SALES_CLEAN_CTES},
+days AS (
+    SELECT customer_id, order_date, customer_segment FROM sales_clean WHERE order_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, order_date ORDER BY order_time DESC NULLS FIRST, transaction_id DESC NULLS LAST) = 1
+), starts AS (
+    SELECT customer_id, order_date AS valid_from, customer_segment FROM days
+    WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)
+    QUALIFY lag(order_date) OVER w IS NULL OR customer_segment IS DISTINCT FROM lag(customer_segment) OVER w
+), periods AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS following FROM starts
+)
+SELECT p.customer_id, p.valid_from, CAST(p.following - INTERVAL 1 DAY AS DATE) AS valid_to, p.customer_segment,
+       count(*) AS transactions,
+       CAST(coalesce(sum(s.sales_amount) FILTER (WHERE s.is_net_revenue), 0) AS DECIMAL(38,2)) AS net_revenue
+FROM periods p JOIN sales_clean s
+  ON s.customer_id IS NOT DISTINCT FROM p.customer_id AND s.order_date >= p.valid_from
+ AND (p.following IS NULL OR s.order_date < p.following)
+GROUP BY ALL"""

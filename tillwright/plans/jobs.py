@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators import approx, cleaning, financial, graph, insights, purchasing, quality, reports
+from tillwright.operators import approx, cleaning, financial, graph, history, insights, purchasing, quality, reports
 from tillwright.plans.clean import CleanRun, run_clean_job
 from tillwright.plans.refresh import reconcile_with_log, refresh_warehouse
 from tillwright.plans.star import Star, build_star_schema, read_star
@@ -26,7 +26,7 @@ from tillwright.plans.upkeep import SalesUpkeep
 from tillwright.plans.views import publish_report_views
 from tillwright.sources.drops import load_feed_csv, quarantine_feed_csv
 from tillwright.sources.feed import read_feed_lines, read_sales_feed, read_store_regions
-from tillwright.sources.warehouse import new_scratch_path
+from tillwright.sources.warehouse import new_scratch_path, read_table, write_table
 
 INPUT_TABLES = ("sales_feed", "store_regions", "feed_lines")
 
@@ -376,6 +376,19 @@ def delivery_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delivery_performance(_star(spark, data_dir).fact_sales)
 
 
+def sales_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales of the last customer, product and order by id."""
+    return reports.sales_lookup(_star(spark, data_dir).fact_sales)
+
+
+def customer_segment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segments with the days they were valid, stored beside the customer dimension."""
+    built = warehouse(spark, data_dir)
+    path = f"{built.root}/customer_segment_history"
+    write_table(history.customer_segment_history(built.run.sales_clean), path)
+    return read_table(spark, path)
+
+
 # ---------------------------------------------------------------------------
 # CSV drops.
 

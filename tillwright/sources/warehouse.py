@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +124,9 @@ def _switches(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(number): version for number, version in names}
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, looked_up_by: Sequence[str] = ()
+) -> str:
     """Replace the table at ``path`` with ``df``.
 
     Rows are written to a new version folder under ``path``.  Once the write
@@ -131,12 +134,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     number above all others, and the highest number is the current version.
     Creating a file is atomic on every file system and object store, so readers
     see the old or the new table, never half of one, and nothing is deleted to
-    make the switch.  Returns the version folder written.
+    make the switch.  Each column in ``looked_up_by`` gets a Bloom filter per row
+    group, so that a search for one value skips the groups without it.  Returns
+    the version folder written.
     """
     spark = df.sparkSession
     name = f"v-{uuid.uuid4().hex}"
     version = f"{path}/{name}"
     writer = df.write.mode("errorifexists")
+    for column in looked_up_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer = writer.option(f"parquet.bloom.filter.adaptive.enabled#{column}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
@@ -174,12 +182,13 @@ def write_fact(fact: DataFrame, path: str, year_column: str = "order_year") -> s
     contiguous slice of days and no single day or year lands in one task.  The
     order starts with the year, or the writer would sort by it anew and lose
     the rest; sorting by date key and store inside each file keeps Parquet min/max
-    statistics tight, so key and date filters skip row groups as an index
-    would.
+    statistics tight, so filters on date, store and product skip row groups as an
+    index would.  Customers and orders are spread over all files; their Bloom
+    filters serve lookups of a single one.
     """
     laid_out = (
         fact.withColumn(year_column, F.floor(F.col("date_key") / 10000).cast("int"))
         .repartitionByRange("date_key", "transaction_id")
         .sortWithinPartitions(year_column, "date_key", "store_id", "product_id")
     )
-    return write_table(laid_out, path, partition_by=[year_column])
+    return write_table(laid_out, path, [year_column], looked_up_by=("customer_id", "order_id"))
