@@ -76,6 +76,19 @@ def test_main_text_of_a_page(tag):
     assert main_text(PAGE.format(open=f"<{tag}>", close=f"</{tag.split()[0]}>")) == TEXT
 
 
+def test_marked_inline_elements_leave_the_rest_of_the_line():
+    cases = {
+        "<p>Opening words <span class='share'>x</span> and the rest</p>": "Opening words and the rest",
+        "<p>See <a class='related' href='/'>this</a>, please.</p>": "See , please.",
+        "<p>Never closed <span class='ad'>buy<p>The next block": "Never closed\n\nThe next block",
+        "<p>Before <span class='ad'><b>buy</b><i>now</i></span>after</p>": "Before after",
+        "<p>super<wbr>market and a pic<img src='x'>ture</p>": "supermarket and a picture",
+        "<div>one<br>two<div class='ad'>three</div>four</div>": "one two\n\nfour",
+    }
+    assert {html: main_text(html) for html in cases} == cases
+    assert {html: main_text(f"<article>{html}</article>") for html in cases} == cases
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, None, "<nav>menu</nav>"), (4, "u", "plain words"), (5, "u", "<p>cut off in the mid"), (5, "u", "<p>x</p>" * 5000)]
     out = with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()

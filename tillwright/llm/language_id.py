@@ -40,12 +40,17 @@ _BATCH_LETTERS = 250_000
 # Texts labelled together; a worker needs about 120 times as many bytes.
 _CHUNK_LETTERS = 500_000
 _TABLE_BITS = 18
-_LETTER = re.compile(r"[^\W\d_]")
+# Word characters other than digits; some of them, such as ½, are numbers.
+_WORDY = re.compile(r"[^\W\d_]+")
 # Bytes below 128 other than letters separate words; all others belong to one.
 _SEPARATED = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _has_letter(text: str) -> bool:
+    return any(any(map(str.isalpha, found[0])) for found in _WORDY.finditer(text))
+
+
 def _slots(values: np.ndarray, kind: int) -> np.ndarray:
     """Place of each feature in the weight table."""
     return (((values + np.uint64(kind << 40)) * _FACTOR) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
@@ -203,7 +208,7 @@ def _predicted(field: LanguageField):
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].fillna("")
-            known = np.flatnonzero([bool(field.languages and _LETTER.search(text)) for text in texts])
+            known = np.flatnonzero([bool(field.languages and _has_letter(text)) for text in texts])
             found, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             if len(known):
                 profile = field.profiles([texts.iloc[i] for i in known])

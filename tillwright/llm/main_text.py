@@ -48,7 +48,9 @@ _BLOCKS = frozenset(
 )
 # Elements that hold lines: the regions to choose from.
 _REGIONS = frozenset("html body div section article main header center".split())
-_SPACES = frozenset("br td th wbr img".split())
+_SPACES = frozenset("br td th".split())
+# Elements within a line; a marked one leaves out its own text and no other.
+_INLINE = frozenset("a abbr b cite code em font i kbd label mark q s small span strong sub sup time u".split())
 # Elements whose end tag may be left out before the next of their kind.
 _ENDED_BY_NEXT = frozenset("li dt dd tr td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -79,27 +81,40 @@ class _Lines(HTMLParser):
         self.articles: set[int] = set()
         self._open: list[tuple[str, int, bool]] = [("html", 0, False)]
         self._regions = self._links = 0
+        # How many elements were open when a marked inline one began; 0 outside such elements.
+        self._muted = 0
+        self._paragraph = self._muted_in_paragraph = False
         self._clear()
 
     def _clear(self) -> None:
-        self._text, self._plain, self._tags = [], 0, 0
+        self._text, self._plain, self._tags, self._place = [], 0, 0, (0, False)
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, region, left_out = self._open[-1]
-            self.lines.append((text, self._plain, self._tags, region, not left_out))
+            self.lines.append((text, self._plain, self._tags, *self._place))
             self._clear()
 
+    def _close(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        del self._open[place:]
+        if place <= self._muted:
+            self._muted = 0
+
     def handle_starttag(self, tag, attrs):
+        block = tag in _BLOCKS or tag in _REGIONS
+        if block and self._muted and self._muted_in_paragraph:
+            # The next block ends a paragraph and what was left open in it.
+            self._close(self._muted)
         last = self._open[-1][0]
-        if (last == "p" and (tag in _BLOCKS or tag in _REGIONS)) or (last == tag and tag in _ENDED_BY_NEXT):
+        if (last == "p" and block) or (last == tag and tag in _ENDED_BY_NEXT):
             self.end_line()
-            self._open.pop()
+            self._close(len(self._open) - 1)
+        self._paragraph = tag == "p" or (self._paragraph and not block)
         _, region, left_out = self._open[-1]
         in_article = region in self.articles
         marked = tag not in _VOID and _is_marked(tag, dict(attrs), in_article)
-        if tag in _BLOCKS or tag in _REGIONS or (marked and tag not in ("span", "a", "b", "i", "em", "strong")):
+        if block or (marked and tag not in _INLINE):
             self.end_line()
         self._tags += 1
         if tag in _SPACES:
@@ -114,6 +129,8 @@ class _Lines(HTMLParser):
             region = self._regions
             if tag in ("article", "main") and not (marked or left_out):
                 self.articles.add(region)
+        if tag in _INLINE and not self._muted:
+            self._muted, self._muted_in_paragraph = len(self._open), self._paragraph
         self._open.append((tag, region, left_out or marked))
 
     def handle_startendtag(self, tag, attrs):
@@ -123,6 +140,7 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag):
         self._tags += 1
+        self._paragraph &= tag != "p"
         self._links = max(0, self._links - (tag == "a"))
         if tag in _BLOCKS or tag in _REGIONS:
             self.end_line()
@@ -130,11 +148,17 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
-                self.end_line() if self._open[i][2] != self._open[i - 1][2] else None
-                del self._open[i:]
+                if self._open[i][2] != self._open[i - 1][2] and not self._muted:
+                    self.end_line()
+                self._close(i)
                 break
 
     def handle_data(self, data):
+        if self._muted:
+            return
+        if data.strip() and not any(map(str.strip, self._text)):
+            _, region, left_out = self._open[-1]
+            self._place = (region, not left_out)
         self._text.append(data)
         if not self._links:
             self._plain += len(data.strip())
