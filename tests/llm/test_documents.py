@@ -93,6 +93,17 @@ def test_repeat_within_one_text_and_very_long_text(spark, prose):
     assert without_repeated_spans(_docs(spark, []).where("false")).count() == 0
 
 
+def test_repeated_passages_with_columns_of_any_name(spark, prose):
+    passage = prose(31, 80)
+    docs = _docs(spark, [(1, passage), (2, f"{passage} {prose(32, 40)}")]).selectExpr(
+        "doc_id", "text", "doc_id as _doc", "'x' as _cuts", "'y' as row", "'z' as `a.b`"
+    )
+    out = without_repeated_spans(docs)
+    assert out.columns == docs.columns
+    kept = {r[0]: tuple(r)[2:] for r in out.collect()}
+    assert kept == {1: (1, "x", "y", "z"), 2: (2, "x", "y", "z")}
+
+
 def test_benchmark_items_with_other_numbers_and_names(spark, prose):
     item = "A farmer named Alice has 12 apples and gives 12 apples to her brother, who walks 5 km home every day."
     reworded = item.replace("Alice", "Maria").replace("12", "30").replace("5 km", "9 miles")

@@ -101,8 +101,10 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
             _spanned, "span bigint, doc bigint, start int, end int, again boolean"
         ),
     )
-    repeated = (
-        spans.groupBy("span").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
+    # Stored, so that the join below reads it like a table and can split a span that very many documents share.
+    repeated = stages.save(
+        "repeated",
+        spans.groupBy("span").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"),
     )
     cuts = stages.save(
         "cuts",
@@ -111,9 +113,11 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
         .groupBy("doc")
         .agg(F.collect_list(F.struct("start", "end", "span")).alias("_cuts")),
     )
-    stages.drop("spans")
-    joined = docs.withColumn("_doc", _doc_key()).join(cuts.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    return joined.withColumn("text", _without("text", "_cuts")).select(*docs.columns)
+    stages.drop("spans", "repeated")
+    # The row travels as one value, so its columns may have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), _doc_key().alias("doc"))
+    cut = rows.join(cuts, "doc", "left").withColumn("text", _without("row.text", "_cuts"))
+    return cut.select(*[c("text") if name == "text" else c(f"row.`{name}`") for name in docs.columns])
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
