@@ -179,15 +179,19 @@ class LanguageField:
 
     def profiles(self, texts: list[str]) -> np.ndarray:
         """Mean probability of each language over the words of every text; each must have a word."""
-        out, begin, size = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
+        # Chains advance word by word, so texts of like length go together.
+        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        out = np.zeros((len(texts), len(self.languages)))
+        begin, size = 0, 0
+        for end, i in enumerate(order, 1):
+            size += len(texts[i])
             if size > _CHUNK_LETTERS or end == len(texts):
-                words = _Words(texts[begin:end])
+                words = _Words([texts[j] for j in order[begin:end]])
                 marginal, _ = self.marginals(words, words.offsets)
-                out.append(np.add.reduceat(marginal, words.offsets[:-1]) / np.diff(words.offsets)[:, None])
+                sums = np.add.reduceat(marginal, words.offsets[:-1])
+                out[order[begin:end]] = sums / np.diff(words.offsets)[:, None]
                 begin, size = end, 0
-        return np.concatenate(out) if out else np.zeros((0, len(self.languages)))
+        return out
 
 
 def fit_language_field(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageField:
