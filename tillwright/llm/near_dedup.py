@@ -5,19 +5,18 @@ or more; a component is every document reachable over links.
 
 Each distinct shingle set gets a sketch of 256 one-byte minima.  Cut into 32
 labels of 8 bytes, the sketch gives 32 sorted orders.  In each order a set is
-compared with the sets before it that share the longest label prefix, four
-bytes at least: how deep that is follows from how crowded the region is.
-Candidates pass a sketch estimate, from the second round on first on half of its
-bytes, then the full sets decide.  Linked sets are joined into
-components, and the search repeats with neighbours of *other* components only,
-until a round finds no link.  So a crowd of thousands of near copies costs a few
+compared with its neighbours, which share the longest label prefix, four bytes
+at least: how deep that is follows from how crowded the region is.
+Candidates pass a sketch estimate, then the full sets decide.  Linked sets are
+joined into components.  So a crowd of thousands of near copies costs a few
 pairs for each member, never all pairs.
 
-Neighbours alone miss links among many sets that are nearly alike without being
-linked, such as pages on one template.  So a last search has no limit on
-neighbours: with the shingles of each set ordered from rare to common, two
-linked sets share one in their first quarters.  Sets of different components
-that do are all compared.
+Neighbours alone miss links, above all among many sets that are nearly alike
+without being linked, such as pages on one template.  So a second search has no
+limit on neighbours: with the shingles of each set ordered from rare to common,
+two linked sets share one in their first quarters.  Of the sets that do, in
+different components, each first tries one member of each other component.
+Where that joins the two, the rest need no comparison; all others are compared.
 
 The sketches decide which sets take part: those that share a four-byte prefix
 with another set in some order.  For a pair at exactly 75% that has a
@@ -51,10 +50,9 @@ c = F.col
 ORDERS = 32
 LABEL_BYTES = 8
 SHARED_BYTES = 4
-GLANCE_BYTES = 128
 THRESHOLD_PCT = 75
-_LOOKING_BACK = 3
 _TALLY_BITS = 18
+_MAP_BITS = 26
 # Sets outside the largest component that a single task compares with all others that have the same shingle.
 _SALT_ROWS = 2000
 _SKETCH = ORDERS * LABEL_BYTES
@@ -87,86 +85,48 @@ def _fewest_equal(count: int, errors: int) -> float:
     return count * (share + (1 - share) / 256) - errors * (count * share * (1 - share)) ** 0.5
 
 
-def _labelled(glance: int):
-    """A row for each sorted order, with ``glance`` bytes of the sketch.
+def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each sorted order.  Labels are signed so that Spark sorts them as their bytes do."""
+    for batch in batches:
+        if len(batch):
+            labels = np.frombuffer(b"".join(batch["sketch"]), ">u8").astype(np.uint64) ^ np.uint64(1 << 63)
+            yield pd.DataFrame(
+                {
+                    "place": np.tile(np.arange(ORDERS, dtype=np.int32), len(batch)),
+                    "label": labels.view(np.int64),
+                    "node": np.repeat(batch["node"].to_numpy(), ORDERS),
+                    "n_shingles": np.repeat(batch["n_shingles"].to_numpy(), ORDERS),
+                }
+            )
 
-    Labels are signed so that Spark sorts them as their bytes do.
-    """
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                sketches = b"".join(batch["sketch"])
-                labels = np.frombuffer(sketches, ">u8").astype(np.uint64) ^ np.uint64(1 << 63)
-                # Spread over the sketch, so that few of them belong to the label that brought two rows together.
-                spread = np.frombuffer(sketches, np.uint8).reshape(len(batch), LABEL_BYTES * ORDERS)[:, :: _SKETCH // (glance or 1)]
-                seen = pd.Series([row.tobytes()[:glance] for row in spread])
-                yield pd.DataFrame(
-                    {
-                        "place": np.tile(np.arange(ORDERS, dtype=np.int32), len(batch)),
-                        "label": labels.view(np.int64),
-                        "node": np.repeat(batch["node"].to_numpy(), ORDERS),
-                        "component": np.repeat(batch["component"].to_numpy(), ORDERS),
-                        "n_shingles": np.repeat(batch["n_shingles"].to_numpy(), ORDERS),
-                        "seen": np.repeat(seen.to_numpy(), ORDERS),
-                    }
-                )
-
-    return label
-
-
-def _neighbours(reach: int, glance: int):
-    """Pairs rows with the last row of up to ``reach`` other components' runs just before them.
-
-    Only the first rows of a run look back: a document outside a crowd needs
-    its nearest members on either side, not the whole run.  Pairs whose set
-    sizes or ``glance`` bytes differ too much for a link are not ``alike``; they
-    are left out here, before any join, unless ``glance`` is 0.
-    """
-    fewest = _fewest_equal(glance, errors=4)
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs each row with the one before it, if they share a prefix; ``alike`` if their set sizes allow a link."""
+    last = None
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+        region = rows["label"].to_numpy() >> (8 * (LABEL_BYTES - SHARED_BYTES))
+        place, node, size = (rows[name].to_numpy() for name in ("place", "node", "n_shingles"))
+        at = np.flatnonzero((region[1:] == region[:-1]) & (place[1:] == place[:-1]))
+        a, b, x, y = node[at], node[at + 1], size[at], size[at + 1]
+        alike = 100 * np.minimum(x, y) >= THRESHOLD_PCT * np.maximum(x, y)
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "alike": alike})
+        last = rows.iloc[-1:]
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
-        for batch in batches:
-            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
-            if len(rows) == 0:
-                continue
-            component, node = rows["component"].to_numpy(), rows["node"].to_numpy()
-            region = rows["label"].to_numpy() >> (8 * (LABEL_BYTES - SHARED_BYTES))
-            place = rows["place"].to_numpy()
-            size = rows["n_shingles"].to_numpy()
-            seen = np.frombuffer(b"".join(rows["seen"]), np.uint8).reshape(len(rows), glance)
-            ends = np.flatnonzero(component[1:] != component[:-1])
-            at = np.arange(len(rows) - len(batch), len(rows))
-            run = np.searchsorted(ends, at) - 1
-            for back in range(reach):
-                here = run - back >= 0
-                i, j = at[here], ends[(run - back)[here]]
-                close = (region[i] == region[j]) & (place[i] == place[j]) & (component[i] != component[j])
-                close &= i - ends[run[here]] <= _LOOKING_BACK
-                i, j = i[close], j[close]
-                alike = 100 * np.minimum(size[i], size[j]) >= THRESHOLD_PCT * np.maximum(size[i], size[j])
-                alike &= (seen[i] == seen[j]).sum(axis=1) >= fewest
-                kept = alike | (glance == 0)
-                a, b = node[i[kept]], node[j[kept]]
-                if len(a):
-                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "alike": alike[kept]})
-            tail = rows.iloc[np.append(ends[-reach:], len(rows) - 1)]
-
-    return search
-
-
-def _candidates(active: DataFrame, reach: int, glance: int) -> DataFrame:
-    """Distinct pairs of sets that stand close in some order and are in different components.
+
+def _candidates(groups: DataFrame) -> DataFrame:
+    """Distinct pairs of sets that stand next to each other in some order.
 
     Ranges are cut by order, label and node, so a crowded region spreads over
     many tasks.  Two neighbours on either side of a cut meet in other orders.
     """
-    placed = active.select("node", "component", "n_shingles", "sketch").mapInPandas(
-        _labelled(glance), "place int, label bigint, node bigint, component bigint, n_shingles bigint, seen binary"
+    placed = groups.select("node", "n_shingles", "sketch").mapInPandas(
+        _labelled, "place int, label bigint, node bigint, n_shingles bigint"
     )
     ordered = placed.repartitionByRange("place", "label", "node").sortWithinPartitions("place", "label", "node")
-    return ordered.mapInPandas(_neighbours(reach, glance), "a bigint, b bigint, alike boolean").distinct()
+    return ordered.mapInPandas(_neighbours, "a bigint, b bigint, alike boolean").distinct()
 
 
 @F.pandas_udf(DoubleType())
@@ -183,6 +143,30 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": batch["node"], "shingles": [shingles(text).tobytes() for text in batch["text"]]})
 
 
+def _shingle_sets(keyed: DataFrame, active: DataFrame) -> DataFrame:
+    """``node`` and its ``shingles``, read again from one text of each active set.
+
+    A bit map of the wanted texts, of fixed size, goes to all tasks, so that
+    other texts are not shuffled.  With more sets than it has bits, it lets all
+    texts through and the join alone decides.
+    """
+    wanted = active.select("node", F.coalesce("source.doc_id", F.lit(0)).alias("id"), c("source.text_key").alias("text_key"))
+    slot = F.shiftrightunsigned("text_key", 64 - _MAP_BITS)
+    # Spark's bit maps have 32,768 bits each.
+    parts = wanted.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
+    bits = np.zeros((1 << (_MAP_BITS - 15), 4096), np.uint8)
+    for part in parts.toLocalIterator():
+        bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    bits = bits.ravel()
+
+    @F.pandas_udf(BooleanType())
+    def is_wanted(slots: pd.Series) -> pd.Series:
+        return pd.Series(bits[slots.to_numpy() >> 3] >> (slots.to_numpy() & 7) & 1 == 1)
+
+    texts = keyed.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key", "text").where(is_wanted(slot))
+    return texts.join(wanted, ["text_key", "id"]).dropDuplicates(["text_key", "id"]).select("node", "text").mapInPandas(_sets, "node bigint, shingles binary")
+
+
 @F.pandas_udf(BooleanType())
 def _linked(x: pd.Series, y: pd.Series) -> pd.Series:
     """Whether two full shingle sets overlap enough."""
@@ -194,19 +178,19 @@ def _linked(x: pd.Series, y: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="bool")
 
 
-def _confirmed(pairs: DataFrame, active: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are linked; the estimate drops only those five standard errors below the threshold."""
+def _likely(pairs: DataFrame, active: DataFrame) -> DataFrame:
+    """``pairs`` with the ``agreement`` of their sketches, without those five standard errors below the threshold."""
     least = _fewest_equal(_SKETCH, errors=5) / _SKETCH
     one = active.select(c("node").alias("a"), c("sketch").alias("sketch_a"))
     two = active.select(c("node").alias("b"), c("sketch").alias("sketch_b"))
-    likely = (
-        pairs.join(one, "a")
-        .join(two, "b")
-        .where(_agreement("sketch_a", "sketch_b") >= least)
-        .select("a", "b")
-    )
+    rated = pairs.join(one, "a").join(two, "b").withColumn("agreement", _agreement("sketch_a", "sketch_b"))
+    return rated.where(c("agreement") >= least).drop("sketch_a", "sketch_b")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` whose full sets are linked."""
     return (
-        likely.join(sets.select(c("node").alias("a"), c("shingles").alias("set_a")), "a")
+        pairs.join(sets.select(c("node").alias("a"), c("shingles").alias("set_a")), "a")
         .join(sets.select(c("node").alias("b"), c("shingles").alias("set_b")), "b")
         .where(_linked("set_a", "set_b"))
         .select("a", "b")
@@ -252,6 +236,8 @@ def _rarest(tally: np.ndarray):
 def _unmet(stages: Stages, sets: DataFrame) -> DataFrame:
     """All pairs of ``sets(node, component, shingles)`` in different components that can be linked.
 
+    Columns: the nodes ``a`` and ``b``, and their components ``home_a`` and ``home_b``.
+
     The order of shingles is the same for all sets, so no pair is lost however
     coarse the tally is.  Behind the first shingle that two sets share, what is
     left of either bounds their overlap.
@@ -278,23 +264,15 @@ def _unmet(stages: Stages, sets: DataFrame) -> DataFrame:
     once = (c("y.component") == c("largest")) | (c("x.node") < c("y.node"))
     overlap = (100 + THRESHOLD_PCT) * F.least("x.left", "y.left") >= THRESHOLD_PCT * (c("x.size") + c("y.size"))
     pairs = one.join(two, same & once & (c("x.component") != c("y.component")) & overlap)
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-
+    return pairs.select(
+        c("x.node").alias("a"), c("y.node").alias("b"), c("x.component").alias("home_a"), c("y.component").alias("home_b")
+    ).distinct()
 
-def _merged(active: DataFrame, found: DataFrame, homes: DataFrame | None) -> DataFrame:
-    """The component of every active node after the links of one round.
 
-    Later links join whole components, so only they are contracted anew, each
-    end named by its component.
-    """
-    if homes is None:
-        homes = active.select("node", c("node").alias("component"))
-    else:
-        for end in ("a", "b"):
-            home = homes.select(c("node").alias(end), c("component").alias("home"))
-            found = found.join(home, end).withColumn(end, c("home")).drop("home")
-    merged = connected_components(found).select(c("node").alias("component"), c("component").alias("larger"))
-    return homes.join(merged, "component", "left").select("node", F.coalesce("larger", "component").alias("component"))
+def _joined(unmet: DataFrame, found: DataFrame) -> DataFrame:
+    """``component`` and the ``larger`` one it belongs to, for all components that the links ``found(a, b)`` join."""
+    ends = unmet.join(found, ["a", "b"], "left_semi").select(c("home_a").alias("a"), c("home_b").alias("b"))
+    return connected_components(ends).select(c("node").alias("component"), c("component").alias("larger"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -323,41 +301,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
     )
 
-    near = stages.save("pairs-0", _candidates(groups.withColumn("component", c("node")), reach=1, glance=0))
+    near = stages.save("near", _candidates(groups))
     met = near.select(c("a").alias("node")).union(near.select("b")).distinct()
     active = stages.save("active", groups.join(met, "node", "left_semi"))
-    wanted = active.select("node", c("source.doc_id").alias("id"), c("source.text_key").alias("key"))
-    sets = stages.save(
-        "sets",
-        keyed.join(wanted, c("text_key").eqNullSafe(c("key")) & c("doc_id").eqNullSafe(c("id")))
-        .select("node", "text")
-        .mapInPandas(_sets, "node bigint, shingles binary")
-        .dropDuplicates(["node"]),
+    sets = stages.save("sets", _shingle_sets(keyed, active))
+
+    tried = near.where("alike").select("a", "b")
+    likely = stages.save("likely", _likely(tried, active).select("a", "b"))
+    found = stages.save("links", _confirmed(likely, sets))
+    linked = connected_components(found)
+    homes = stages.save("homes", active.select("node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
+
+    tried = tried.union(tried.select("b", "a"))
+    unmet = _unmet(stages, sets.join(homes, "node")).join(tried, ["a", "b"], "left_anti")
+    unmet = stages.save("unmet", _likely(unmet, active))
+    # One member of a crowd often brings in all others, so each set first tries the likeliest one of each component.
+    first = stages.save("first", unmet.groupBy("a", "home_b").agg(F.max_by("b", "agreement").alias("b")).select("a", "b"))
+    found = stages.save("links", _confirmed(first, sets))
+    joined = stages.save("joined", _joined(unmet, found))
+    apart = unmet.select("home_a", "home_b").distinct()
+    for end in ("home_a", "home_b"):
+        now = joined.select(c("component").alias(end), c("larger").alias(f"{end}_now"))
+        apart = apart.join(now, end, "left").withColumn(f"{end}_now", F.coalesce(f"{end}_now", end))
+    apart = apart.where("home_a_now != home_b_now").select("home_a", "home_b")
+    rest = unmet.join(apart, ["home_a", "home_b"], "left_semi").join(first, ["a", "b"], "left_anti")
+    found = found.union(stages.save("late", _confirmed(rest, sets)))
+    homes = stages.save(
+        "homes", homes.join(_joined(unmet, found), "component", "left").select("node", F.coalesce("larger", "component").alias("component"))
     )
 
-    pairs = near.where("alike").select("a", "b")
-    tried, homes = pairs, None
-    for turn in range(1, 1 << 30):
-        found = stages.save(f"links-{turn}", _confirmed(pairs, active, sets))
-        if found.isEmpty():
-            break
-        homes = stages.save("homes", _merged(active, found, homes))
-        placed = active.join(homes, "node")
-        pairs = stages.save(f"pairs-{turn}", _candidates(placed, reach=8, glance=GLANCE_BYTES).select("a", "b").join(tried, ["a", "b"], "left_anti"))
-        tried = tried.union(pairs)
-
-    placed = sets.withColumn("component", c("node")) if homes is None else sets.join(homes, "node")
-    unmet = stages.save("unmet", _unmet(stages, placed).join(tried, ["a", "b"], "left_anti"))
-    found = stages.save("links", _confirmed(unmet, active, sets))
-    if not found.isEmpty():
-        homes = stages.save("homes", _merged(active, found, homes))
-
-    members = groups.select("digest", "node", "first_id")
-    if homes is not None:
-        members = members.join(homes, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    members = groups.select("digest", "node", "first_id").join(homes, "node", "left").withColumn("node", F.coalesce("component", "node"))
     names = members.groupBy("node").agg(F.min("first_id").alias("component_id"))
     named = stages.save("named", members.join(names, "node").select("digest", "component_id"))
-    stages.drop("groups", "active", "sets", "homes", "rare", "shared", "unmet", "links", *(f"{kind}-{i}" for kind in ("pairs", "links") for i in range(turn + 1)))
+    stages.drop("groups", "near", "active", "sets", "likely", "links", "homes", "rare", "shared", "unmet", "first", "joined", "late")
     component = F.when(c("digest").isNull(), c("doc_id")).otherwise(c("component_id"))
     return (
         rows.drop("sketch")
