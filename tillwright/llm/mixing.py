@@ -84,7 +84,7 @@ def mixed(docs: DataFrame) -> DataFrame:
         source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")))
         .withColumn("rate", balanced_rate(c("source_size"), c("target")))
         .withColumn("whole", F.floor(c("rate") + 1e-9))
-        .withColumn("rest", c("target") - c("whole") * c("source_size"))
+        .withColumn("rest", (c("rate") - c("whole")) * c("source_size"))
         .withColumnRenamed("source", "named")
     )
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
