@@ -14,7 +14,9 @@ from tillwright.operators.cleaning import (
     resolve_customers,
     resolve_name_gender,
 )
+from tillwright.plans import clean
 from tillwright.sources.feed import FEED_COLUMNS, FEED_SCHEMA
+from tillwright.sources.warehouse import Stages
 
 
 def feed_rows(spark, rows):
@@ -152,3 +154,18 @@ def test_staging_fills_from_lookups_and_leaves_gaps(spark):
     assert staged["3"]["customer_name"] is None
     assert staged["1"]["payment_method"] == "Debit Card" and staged["1"]["order_status"] == "Completed"
     assert staged["2"]["payment_method"] == "Unknown"
+
+
+def test_only_repeated_transactions_are_ranked(spark, monkeypatch):
+    rows = [{"transaction_id": f"T{i % 40}", "order_status": str(i)} for i in range(45)]
+    rows += [{"transaction_id": None, "order_status": status} for status in "AB"]
+    feed = feed_rows(spark, rows)
+    want = sorted(map(str, dedup_feed(feed).collect()))
+    stored = Stages(spark)
+    latest = clean.latest_copies(feed, None, stored)
+    assert sorted(map(str, latest.collect())) == want
+    # Reading the result neither sorts nor shuffles the feed.
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
+    monkeypatch.setattr(clean, "REPEATED_MAX", 3)
+    assert sorted(map(str, clean.latest_copies(feed, None, stored).collect())) == want
