@@ -15,6 +15,7 @@ from tillwright.operators.cleaning import (
     resolve_name_gender,
 )
 from tillwright.plans import clean
+from tillwright.sources import warehouse
 from tillwright.sources.feed import FEED_COLUMNS, FEED_SCHEMA
 from tillwright.sources.warehouse import Stages
 
@@ -167,5 +168,5 @@ def test_only_repeated_transactions_are_ranked(spark, monkeypatch):
     # Reading the result neither sorts nor shuffles the feed.
     plan = latest._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Sort" not in plan
-    monkeypatch.setattr(clean, "REPEATED_MAX", 3)
+    monkeypatch.setattr(warehouse, "REPEATED_MAX", 3)
     assert sorted(map(str, clean.latest_copies(feed, None, stored).collect())) == want

@@ -119,3 +119,18 @@ def test_many_small_merges_keep_few_segments(spark, tmp_path):
     assert {r["id"]: r["value"] for r in store.table("rows").collect()} == want
     assert [tuple(r) for r in store.table("counts").collect()] == [("even", 2 * (MAX_SEGMENTS + 4))]
     assert store.segment_count("rows") <= MAX_SEGMENTS
+
+
+def test_only_rewritten_rows_are_ranked(spark, tmp_path, monkeypatch):
+    store = SegmentStore(spark, str(tmp_path / "store"), {"rows": ("id string, value int", "id")}, {})
+    for rows in ([("1", 1), ("2", 1), (None, 1)], [("1", 2), ("3", 2)]):
+        store.commit({"rows": store.write("rows", spark.createDataFrame(rows, store.schema("rows")))})
+    ranked, latest = [], SegmentStore._latest
+
+    def recorded(self, name, rows):
+        ranked.extend(row["id"] for row in rows.collect())
+        return latest(self, name, rows)
+
+    monkeypatch.setattr(SegmentStore, "_latest", recorded)
+    assert {tuple(row) for row in store.table("rows").collect()} == {("1", 2), ("2", 1), (None, 1), ("3", 2)}
+    assert ranked == ["1", "1"]
