@@ -6,11 +6,13 @@ import itertools
 import math
 import random
 
+import pandas as pd
+
 from tillwright.llm.decontamination import with_benchmark_items, without_benchmark_items
 from tillwright.llm.language_id import fit_language_field, with_language
 from tillwright.llm.mixing import mix_documents, mixed
 from tillwright.llm.near_dedup import near_duplicates, without_near_duplicates
-from tillwright.llm.repeated_spans import without_repeated_spans
+from tillwright.llm.repeated_spans import _spanned, without_repeated_spans
 
 DOCS = "doc_id bigint, text string, _id string, source string, copies string, score string"
 
@@ -85,6 +87,13 @@ def test_repeated_passage_stays_in_the_first_document(spark, prose):
     }
 
 
+def test_spans_leave_a_task_after_a_few_hundred_texts(prose):
+    texts = pd.DataFrame({"doc": range(1000), "text": [prose(i, 40) for i in range(1000)]})
+    parts = list(_spanned(iter([texts])))
+    assert max(part["doc"].nunique() for part in parts) <= 250
+    assert set(pd.concat(parts)["doc"]) == set(texts["doc"])
+
+
 def test_repeat_within_one_text_and_very_long_text(spark, prose):
     passage = prose(8, 48)
     long = " ".join(prose(i, 400) for i in range(200, 260))

@@ -34,6 +34,8 @@ run_in_workers(__name__)
 c = F.col
 
 MIN_WORDS = 30
+# Texts whose spans a task holds at a time; a text has about a hundred.
+_TEXTS_AT_ONCE = 200
 _BREAK = re.compile(r"(?:[.!?]\s|[\n。！？])\s*")
 
 
@@ -61,13 +63,15 @@ def _spans(text: str | None) -> set[tuple[int, int, int]]:
 
 def _spanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for doc, text in zip(batch["doc"], batch["text"]):
-            seen = set()
-            for start, end, span in sorted(_spans(text)):
-                rows.append((span, doc, start, end, span in seen))
-                seen.add(span)
-        yield pd.DataFrame(rows, columns=["span", "doc", "start", "end", "again"])
+        for first in range(0, len(batch), _TEXTS_AT_ONCE):
+            some = batch.iloc[first : first + _TEXTS_AT_ONCE]
+            rows = []
+            for doc, text in zip(some["doc"], some["text"]):
+                seen = set()
+                for start, end, span in sorted(_spans(text)):
+                    rows.append((span, doc, start, end, span in seen))
+                    seen.add(span)
+            yield pd.DataFrame(rows, columns=["span", "doc", "start", "end", "again"])
 
 
 @F.pandas_udf(StringType())
