@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tillwright.sources.warehouse import current_version, read_table, write_fact, write_table
+from tillwright.sources.warehouse import current_version, read_table, split_large_methods, write_fact, write_table
 
 
 def test_rewrite_replaces_and_failed_write_keeps_previous(spark, tmp_path):
@@ -53,3 +53,15 @@ def test_versions_switch_in_order(spark, tmp_path):
         version = write_table(spark.range(n, n + 1), path)
     assert current_version(spark, path) == version
     assert [r[0] for r in read_table(spark, path).collect()] == [11]
+
+
+def test_a_session_keeps_its_own_limit_for_methods(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    try:
+        for own, after in (("65535", "8000"), ("20000", "20000")):
+            spark.conf.set(name, own)
+            split_large_methods(spark)
+            assert spark.conf.get(name) == after
+    finally:
+        spark.conf.set(name, before)
