@@ -61,6 +61,22 @@ def test_drops_file_by_file_equal_a_full_rebuild(spark, odd_dir, tmp_path):
     assert_equal_rows(upkeep.store.as_of(before).table("sales_clean"), run.sales_clean)
 
 
+def test_a_stored_warehouse_is_taken_over_without_a_copy(spark, odd_dir, tmp_path):
+    built = jobs.warehouse(spark, odd_dir)
+    feed, regions, lines = (read(spark, odd_dir) for read in (jobs.feed, jobs.regions, jobs.feed_lines))
+    upkeep = SalesUpkeep(spark, str(tmp_path / "upkeep"), regions)
+    upkeep.adopt(built.run.stages.dedup, built.run.sales_clean, feed.count(), built.root)
+    assert not (tmp_path / "upkeep" / "sales_clean").exists() and not (tmp_path / "upkeep" / "fact_sales").exists()
+    assert_equal_rows(upkeep.sales_clean(), built.run.sales_clean)
+    assert_equal_rows(upkeep.fact_sales(), built.star.fact_sales.select(*upkeep.fact_sales().columns))
+    assert audit(upkeep.data_quality_log()) == audit(built.run.data_quality_log)
+
+    upkeep.merge_drops(lines)
+    full = merge_feed_drop(spark, feed, regions, lines, str(tmp_path / "full"))
+    assert_equal_rows(upkeep.sales_clean(), full.sales_clean)
+    assert audit(upkeep.data_quality_log()) == audit(full.data_quality_log)
+
+
 @pytest.fixture(scope="module")
 def sale(spark):
     """A function that makes up one feed row from a few values."""
