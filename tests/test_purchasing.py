@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import pytest
 
+from tillwright.operators import purchasing
+from tillwright.operators.cleaning import dedup_feed
 from tillwright.operators.model import dim_date
 from tillwright.operators.purchasing import (
     cohort_retention,
@@ -78,15 +80,16 @@ def test_markdowns_by_speed(spark, calendar):
     assert got[4] == (5, 1, 6, D("10.00"), D("20.00"), 6, D("100.00"), D("10.00"), D("20.00"), D("50.00"))
 
 
-def test_month_end_restatement(spark):
-    def copy(key, ordered, received, amount, status="Completed"):
-        values = dict.fromkeys(FEED_SCHEMA.names)
-        values |= {
-            "transaction_id": key, "order_date": ordered, "order_status": status, "sales_amount": amount,
-            "received_at": dt.datetime.fromisoformat(received), "source_file": "f",
-        }
-        return tuple(values.values())
+def copy(key, ordered, received, amount, status="Completed"):
+    values = dict.fromkeys(FEED_SCHEMA.names)
+    values |= {
+        "transaction_id": key, "order_date": ordered, "order_status": status, "sales_amount": amount,
+        "received_at": received and dt.datetime.fromisoformat(received), "source_file": "f",
+    }
+    return tuple(values.values())
+
 
+def test_month_end_restatement(spark):
     rows = [
         copy("kept", "2024-01-05", "2024-01-06", "10.00"),
         copy("revised", "2024-01-05", "2024-01-06", "20.00"),
@@ -103,3 +106,31 @@ def test_month_end_restatement(spark):
         (dt.date(2024, 1, 1), 4, D("37.00"), 3, D("32.00"), D("7.00"), D("-12.00"), D("-13.51")),
         (dt.date(2024, 2, 1), 1, D("4.00"), 1, D("4.00"), D("0.00"), D("0.00"), D("0.00")),
     ]
+
+
+def test_only_repeated_transactions_are_ranked(spark, monkeypatch):
+    rows = [
+        copy("once", "2024-01-05", "2024-01-06", "10.00"),
+        copy("late", "2024-01-05", "2024-02-06", "5.00"),
+        copy("untimed", "2024-01-05", None, "1.00"),
+        copy("twice", "2024-01-05", "2024-01-06", "20.00"),
+        copy("twice", "2024-01-05", "2024-02-03", "15.00"),
+        copy(None, "2024-02-05", "2024-02-06", "3.00"),
+        copy(None, "2024-02-05", "2024-02-07", "4.00"),
+    ]
+    feed, ranked = spark.createDataFrame(rows, FEED_SCHEMA), []
+
+    def recorded(copies):
+        ranked.extend(row["transaction_id"] for row in copies.collect())
+        return dedup_feed(copies)
+
+    monkeypatch.setattr(purchasing, "dedup_feed", recorded)
+    want = [
+        (dt.date(2024, 1, 1), 2, D("30.00"), 4, D("31.00"), D("5.00"), D("-4.00"), D("3.33")),
+        (dt.date(2024, 2, 1), 1, D("4.00"), 1, D("4.00"), D("0.00"), D("0.00"), D("0.00")),
+    ]
+    assert [tuple(r) for r in month_end_restatement(feed).orderBy("month_start").collect()] == want
+    assert sorted(ranked, key=str) == [None, None, "twice", "twice"]
+    # The result is the same if too many repeat to be told apart.
+    monkeypatch.setattr(purchasing, "split_repeated", lambda *_: None)
+    assert [tuple(r) for r in month_end_restatement(feed).orderBy("month_start").collect()] == want

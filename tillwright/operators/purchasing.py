@@ -18,6 +18,7 @@ from tillwright.operators.cleaning import dedup_feed, feed_arrival_order, typed_
 from tillwright.operators.financial import business_flags, repair_financials
 from tillwright.operators.ranking import exact_ntile
 from tillwright.sources.feed import FEED_COLUMNS
+from tillwright.sources.warehouse import materialized, split_repeated
 
 c = F.col
 
@@ -154,19 +155,43 @@ def markdown_by_sales_speed(fact: DataFrame, dim_date: DataFrame, groups: int =
     )
 
 
+# When a transaction first arrived, and whether this copy of it stood at the close of its month and stands now.
+STANDING = ("first_received", "at_close", "now")
+
+
 def _counted_sales(copies: DataFrame, rules: Rules) -> DataFrame:
-    """Id, order month and repaired sales of the copies that count as revenue; all follow from the copy alone."""
+    """Order month and repaired sales of the copies that count as revenue; all follow from the copy alone."""
     labels = [clean_label(name).alias(name) for name in ("order_status", "return_flag")]
     typed = [expr.alias(name) for name, expr in typed_columns().items()]
-    repaired = repair_financials(copies.select("transaction_id", "first_received", *labels, *typed), rules)
+    repaired = repair_financials(copies.select("transaction_id", *STANDING, *labels, *typed), rules)
     return business_flags(repaired, rules).where(c("is_net_revenue") & c("order_date").isNotNull()).select(
-        "transaction_id",
-        F.trunc("order_date", "month").alias("month_start"),
-        c("sales_amount_clean").alias("amount"),
-        "first_received",
+        F.trunc("order_date", "month").alias("month_start"), c("sales_amount_clean").alias("amount"), *STANDING
     )
 
 
+def _arrived_by_close(month: F.Column) -> F.Column:
+    return c("received_at") < F.add_months(month, 1).cast("timestamp_ntz")
+
+
+def _copies_at_close(copies: DataFrame, month: F.Column) -> DataFrame:
+    """The copies that stood at the close of their own order month."""
+    months = copies.where(_arrived_by_close(month)).select(c("transaction_id").alias("_id"), month.alias("_closing"))
+    same_id = c("transaction_id").eqNullSafe(c("_id"))
+    known = copies.join(months.distinct(), same_id).where(_arrived_by_close(c("_closing")))
+    order = [*feed_arrival_order(), *[c(name).asc_nulls_last() for name in FEED_COLUMNS]]
+    latest = Window.partitionBy("transaction_id", "_closing").orderBy(*order)
+    stood = known.withColumn("_rank", F.row_number().over(latest)).where((c("_rank") == 1) & (month == c("_closing")))
+    flags = {"first_received": c("received_at"), "at_close": F.lit(True), "now": F.lit(False)}
+    return stood.withColumns(flags).drop("_id", "_closing", "_rank")
+
+
+def _copies_now(copies: DataFrame) -> DataFrame:
+    """The latest copy of each transaction, with the time at which its first one arrived."""
+    first = copies.groupBy(c("transaction_id").alias("_id")).agg(F.min("received_at").alias("first_received"))
+    latest = dedup_feed(copies).join(first, c("transaction_id").eqNullSafe(c("_id"))).drop("_id")
+    return latest.withColumns({"at_close": F.lit(False), "now": F.lit(True)})
+
+
 def month_end_restatement(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far each month's revenue, as known when the month ended, was restated by late and resent copies.
 
@@ -175,46 +200,33 @@ def month_end_restatement(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     once for each month its copies name, over the copies known at that close.
     Copies without an order date count in no month, but still replace earlier
     copies.
+
+    A transaction received once needs no ranking, so only those with several
+    copies are shuffled.
     """
     month = F.trunc(strict_date(c("order_date"), "order_date"), "month")
-    first = feed.groupBy(c("transaction_id").alias("_id")).agg(F.min("received_at").alias("first_received"))
-    months = (
-        feed.select(c("transaction_id").alias("_id"), month.alias("_closing"))
-        .where(c("_closing").isNotNull() & (c("received_at") < F.add_months("_closing", 1).cast("timestamp_ntz")))
-        .distinct()
-    )
-    same_id = c("transaction_id").eqNullSafe(c("_id"))
-    known = feed.join(months, same_id).where(c("received_at") < F.add_months("_closing", 1).cast("timestamp_ntz"))
-    order = [*feed_arrival_order(), *[c(name).asc_nulls_last() for name in FEED_COLUMNS]]
-    latest = Window.partitionBy("transaction_id", "_closing").orderBy(*order)
-    at_close = (
-        known.withColumn("_rank", F.row_number().over(latest))
-        .where((c("_rank") == 1) & (month == c("_closing")))
-        .withColumn("first_received", c("received_at"))
-    )
-    closed = _counted_sales(at_close, rules).groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("transactions_at_close"), _total(c("amount")).alias("at_close")
-    )
-
-    now = _counted_sales(dedup_feed(feed).join(first, same_id), rules)
+    parts = split_repeated(feed, "transaction_id")
+    copies = materialized(parts[1]) if parts else feed
+    standing = _copies_at_close(copies, month).unionByName(_copies_now(copies))
+    if parts:
+        by_close = F.coalesce(_arrived_by_close(month), F.lit(False))
+        alone = {"first_received": c("received_at"), "at_close": by_close, "now": F.lit(True)}
+        standing = standing.unionByName(parts[0].withColumns(alone))
     late = c("first_received") >= F.add_months("month_start", 1).cast("timestamp_ntz")
-    current = now.groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("transactions_now"),
-        _total(c("amount")).alias("now"),
-        _total(F.when(late, c("amount"))).alias("late"),
+    months = _counted_sales(standing, rules).groupBy("month_start").agg(
+        F.count_if("at_close").alias("transactions_at_close"),
+        _total(F.when(c("at_close"), c("amount"))).alias("at_close"),
+        F.count_if("now").alias("transactions_now"),
+        _total(F.when(c("now"), c("amount"))).alias("now"),
+        _total(F.when(c("now") & late, c("amount"))).alias("late"),
     )
-    counts = ("transactions_at_close", "at_close", "transactions_now", "now", "late")
-    return (
-        closed.join(current, "month_start", "full")
-        .select("month_start", *[F.coalesce(name, F.lit(0)).alias(name) for name in counts])
-        .select(
-            "month_start",
-            "transactions_at_close",
-            money("at_close").alias("revenue_at_close"),
-            "transactions_now",
-            money("now").alias("revenue_now"),
-            money("late").alias("late_revenue"),
-            money(c("now") - c("at_close") - c("late")).alias("revised_revenue"),
-            pct(c("now") - c("at_close"), "at_close").alias("restatement_pct"),
-        )
+    return months.select(
+        "month_start",
+        "transactions_at_close",
+        money("at_close").alias("revenue_at_close"),
+        "transactions_now",
+        money("now").alias("revenue_now"),
+        money("late").alias("late_revenue"),
+        money(c("now") - c("at_close") - c("late")).alias("revised_revenue"),
+        pct(c("now") - c("at_close"), "at_close").alias("restatement_pct"),
     )
