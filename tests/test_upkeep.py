@@ -150,3 +150,26 @@ def test_only_rewritten_rows_are_ranked(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SegmentStore, "_latest", recorded)
     assert {tuple(row) for row in store.table("rows").collect()} == {("1", 2), ("2", 1), (None, 1), ("3", 2)}
     assert ranked == ["1", "1"]
+
+
+def test_rows_written_since_a_commit_come_from_their_own_files(spark, tmp_path, monkeypatch):
+    store = SegmentStore(spark, str(tmp_path / "store"), {"rows": ("id string, value int", "id")}, {})
+    versions, segments = [], []
+    for rows in ([("1", 1), ("2", 1), (None, 1)], [("1", 2), ("3", 2)], [("1", 3), (None, 3)]):
+        segments.append(store.write("rows", spark.createDataFrame(rows, store.schema("rows"))))
+        store.commit({"rows": segments[-1]})
+        versions.append(store.as_of(store.version))
+
+    def values(rows):
+        return {tuple(row) for row in rows.collect()}
+
+    assert values(store.rows_since("rows", versions[0])) == {("1", 3), ("3", 2), (None, 3)}
+    assert store.rows_since("rows", versions[2]).count() == 0
+    assert values(store.rows_of("rows", spark.createDataFrame([("1",), (None,)], "id string"))) == {("1", 3), (None, 3)}
+
+    # The rows of one segment have nothing to be ranked against.
+    monkeypatch.delattr(SegmentStore, "_latest")
+    last = store.rows_since("rows", versions[1])
+    assert values(last) == {("1", 3), (None, 3)}
+    assert all(segments[2].path in file for file in last.inputFiles())
+    assert values(versions[0].rows_of("rows", spark.createDataFrame([("1",), ("3",)], "id string"))) == {("1", 1)}
