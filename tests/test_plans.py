@@ -10,7 +10,9 @@ import pytest
 from tillwright.operators.cleaning import dedup_feed
 from tillwright.operators.reports import customer_rfm, monthly_kpis
 from tillwright.plans import jobs
-from tillwright.plans.clean import clean_sales_feed
+from tillwright.plans.clean import clean_sales_feed, clean_stages
+from tillwright.sources import warehouse
+from tillwright.sources.warehouse import Stages
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -40,6 +42,15 @@ def test_cleaning_runs_without_python(inputs):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_transactions_are_not_sorted_to_meet_many_customers(spark, inputs, monkeypatch):
+    monkeypatch.setattr(warehouse, "BROADCAST_MAX_ROWS", 5)
+    clean = clean_stages(*inputs, stored=Stages(spark)).clean
+    joins = [line for line in plan_of(clean).splitlines() if "Join" in line and "[customer_id" in line]
+    assert any("ShuffledHashJoin" in line for line in joins)
+    want = clean_sales_feed(*inputs)
+    assert clean.exceptAll(want).count() == 0 and want.exceptAll(clean).count() == 0
+
+
 def test_reports_run_without_python_and_prune_columns(spark, small_dir):
     star = jobs.warehouse(spark, small_dir).star
     for df in (monthly_kpis(star.fact_sales, star.dim_date), customer_rfm(star.fact_sales, star.dim_date, star.dim_customer)):
