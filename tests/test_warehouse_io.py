@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tillwright.sources import warehouse
 from tillwright.sources.warehouse import current_version, read_table, split_large_methods, write_fact, write_table
 
 
@@ -45,6 +46,20 @@ def test_fact_files_are_in_date_order(spark, tmp_path):
                 assert days == sorted(days)
 
 
+def test_the_fact_is_sorted_in_slices_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "FACT_SORT_ROWS", 100)
+    rows = [(f"T{i:04d}", 20220101 + i % 28, f"S{i % 3}", f"P{i % 5}") for i in range(2000)]
+    fact = spark.createDataFrame(rows, "transaction_id string, date_key int, store_id string, product_id string")
+    version = write_fact(fact, str(tmp_path / "fact"))
+    sizes = [
+        pq.ParquetFile(os.path.join(folder, name)).metadata.num_rows
+        for folder, _, names in os.walk(version)
+        for name in names
+        if name.endswith(".parquet")
+    ]
+    assert sum(sizes) == 2000 and max(sizes) <= 200
+
+
 def test_versions_switch_in_order(spark, tmp_path):
     path = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
